@@ -262,3 +262,40 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("_ok")).alias("parsed"),
                  F.count_if(F.col("_ok") & F.col("status")).alias("accepted"),
                  F.count_if(F.col("_ok") & ~F.col("status")).alias("rejected")))
+
+
+# Models and similarity.
+
+def rating_from_text(spark: SparkSession, root: str) -> DataFrame:
+    """Star ratings predicted from text for reviews from 2025 on, trained on older ones."""
+    from reviewflow.operators import text_models
+
+    return text_models.rating_from_text(_rated(spark, root))
+
+
+def rating_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    """Reviews whose text reads far more positive or negative than their stars."""
+    from reviewflow.operators import text_models
+
+    return text_models.rating_text_mismatch(_rated(spark, root))
+
+
+def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
+    """Top products per reviewer from the rating matrix, excluding reviewed ones."""
+    from reviewflow.operators import recommend
+
+    return recommend.product_recommendations(_rated(spark, root))
+
+
+def review_outlier_scores(spark: SparkSession, root: str) -> DataFrame:
+    """Leave-one-out rating and length z-scores of every review within its product."""
+    from reviewflow.operators import outliers
+
+    return outliers.review_outlier_scores(_rated(spark, root))
+
+
+def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of nearly identical review texts (MinHash candidates, exact Jaccard check)."""
+    from reviewflow.operators import near_duplicates
+
+    return near_duplicates.near_duplicate_reviews(tables.reviews(spark, root))
