@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 # six ASCII white-space characters (space, tab, line feed, vertical tab, form
 # feed, carriage return).
 KEEP_CLASS = "A-Za-z0-9_ \\t\\n\\x0B\\f\\r"
-_DROP = f"[^{KEEP_CLASS}]"
+# Runs of dropped characters are removed in one replacement each.
+_DROP = f"[^{KEEP_CLASS}]+"
+_KEPT = f"[{KEEP_CLASS}]"
 # A word is a maximal run of ASCII letters, digits and underscore.
 _NON_WORD_RUN = "[^A-Za-z0-9_]+"
 _ASCII_SPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
@@ -33,6 +35,15 @@ def strip_text(text: Column | str) -> Column:
     return F.regexp_replace(_col(text), _DROP, "")
 
 
+def has_kept_char(text: Column | str) -> Column:
+    """True when cleaning would leave something: the text holds a kept character.
+
+    Equivalent to ``strip_text(text) != ''`` but stops at the first kept
+    character instead of rewriting the whole text; NULL for NULL.
+    """
+    return _col(text).rlike(_KEPT)
+
+
 def normalize_name(name: Column | str) -> Column:
     """Lower-case a display name, then apply :func:`strip_text`."""
     return strip_text(F.lower(_col(name)))
@@ -50,7 +61,8 @@ def text_key(text: Column | str) -> Column:
     outer spaces removed.
     """
     folded = F.regexp_replace(F.lower(strip_text(text)), _ASCII_SPACE_RUN, " ")
-    return trim_ascii(folded)
+    # After folding, outer white space can only be single spaces.
+    return F.trim(folded)
 
 
 def words(text: Column | str) -> Column:

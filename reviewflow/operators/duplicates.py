@@ -60,11 +60,14 @@ def copied_review_texts(reviews: DataFrame, min_chars: int = 20) -> DataFrame:
     """Normalised texts of at least ``min_chars`` characters posted by several reviewers."""
     k = text_key(F.col("reviewText"))
     base = (reviews.filter(F.coalesce(F.col("reviewerID"), F.lit("")) != "")
-            .select(k.alias("text_key"), "reviewerID")
-            .filter(F.length("text_key") >= min_chars))
+            .select(k.alias("text_key"), "reviewerID"))
+    # The length test is an aggregate so it is evaluated on the computed key,
+    # not pushed below the projection where the key would be computed twice.
     return (base.groupBy("text_key")
-            .agg(F.count_distinct("reviewerID").alias("reviewers"), F.count(F.lit(1)).alias("rows"))
-            .filter(F.col("reviewers") >= 2))
+            .agg(F.count_distinct("reviewerID").alias("reviewers"), F.count(F.lit(1)).alias("rows"),
+                 F.max(F.length("text_key")).alias("_len"))
+            .filter((F.col("reviewers") >= 2) & (F.col("_len") >= min_chars))
+            .drop("_len"))
 
 
 def reviewer_name_conflicts(reviews: DataFrame) -> DataFrame:

@@ -3,8 +3,9 @@
 Text is the cleaned review text split into lower-case words, hashed into a
 fixed-width term-frequency vector (no vocabulary pass, so the feature width
 does not grow with the data), weighted by IDF, and fed to a multinomial
-logistic regression over the five star values.  Training and scoring are
-distributed; the model itself is a fixed-size coefficient matrix.
+logistic regression over the five star values.  Training runs a fixed number
+of distributed gradient passes; scoring is a projection.  The model itself is
+a fixed-size coefficient matrix.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.text import strip_text
 
-FEATURES = 1 << 16
+FEATURES = 1 << 15
 CUTOFF_2025 = 1735689600  # 2025-01-01T00:00:00Z in seconds
 
 
@@ -29,7 +30,7 @@ def labelled(rated: DataFrame, rating: str = "rating") -> DataFrame:
             .withColumn("label", (F.col(rating) - 1).cast("double")))
 
 
-def pipeline(reg: float = 0.02, iters: int = 25) -> Pipeline:
+def pipeline(reg: float = 0.05, iters: int = 10) -> Pipeline:
     return Pipeline(stages=[
         RegexTokenizer(inputCol="text", outputCol="words", pattern="[^A-Za-z0-9_]+", toLowercase=True),
         HashingTF(inputCol="words", outputCol="tf", numFeatures=FEATURES),

@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.functions.ratings import cast_rating
+from reviewflow.functions.text import has_kept_char
 from reviewflow.functions.times import utc_day
 
 # Messages of the three checks, in the order they are listed in a verdict.
@@ -48,6 +50,26 @@ def validate(clean: DataFrame, rating: str = "overall", reviewer_id: str = "revi
     return clean.withColumn("errors", errors).withColumn("status", F.size("errors") == 0)
 
 
+def raw_verdict(raw_rating: Column, reviewer_id: Column, raw_text: Column) -> Column:
+    """The verdict of a row computed from its *uncleaned* values.
+
+    Gives the same list as :func:`verdict` on the cleaned row: the rating is
+    cast the same way, and the cleaned text is empty exactly when the raw
+    text holds no kept character, which ``rlike`` answers at the first match
+    instead of rewriting the text.  Filters on the verdict therefore stay
+    cheap even when Catalyst pushes them below the cleaning projection.
+    """
+    text_present = F.when(F.coalesce(has_kept_char(raw_text), F.lit(False)), F.lit("x"))
+    return verdict(cast_rating(raw_rating), reviewer_id, text_present)
+
+
+def clean_and_validate(raw: DataFrame, clean, rating: str = "overall", reviewer_id: str = "reviewerID",
+                       text: str = "reviewText") -> DataFrame:
+    """Clean raw rows with ``clean`` and attach the verdict computed from the raw values."""
+    judged = raw.withColumn("errors", raw_verdict(F.col(rating), F.col(reviewer_id), F.col(text)))
+    return clean(judged).withColumn("status", F.size("errors") == 0)
+
+
 def accepted(validated: DataFrame) -> DataFrame:
     """Rows that passed, without the verdict columns."""
     return validated.filter(F.col("status")).drop("errors", "status")

@@ -35,7 +35,7 @@ STORE_COLUMNS = ["batch_file", "line_no"] + schemas.LINE_REVIEW_COLUMNS
 def line_verdicts(lines: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Every line tagged ``_ok`` (one JSON object) and, if so, cleaned and validated."""
     tagged = landing.split_lines(lines, keep)
-    return validation.validate(cleaning.clean_reviews(tagged))
+    return validation.clean_and_validate(tagged, cleaning.clean_reviews)
 
 
 def line_audit(verdicts: DataFrame, at=None) -> DataFrame:

@@ -47,7 +47,7 @@ def run_review_etl(raw: DataFrame, out: str, require: str = "all") -> DataFrame:
     spark = raw.sparkSession
     stats = summaries.product_rating_stats(summaries.with_rating(raw))
     stats.write.mode("overwrite").parquet(f"{out}/product_stats")
-    validated = validation.validate(cleaning.clean_reviews(raw))
+    validated = validation.clean_and_validate(raw, cleaning.clean_reviews)
     loading.bulk_load(validated, f"{out}/reviews", f"{out}/audit")
     run_monitoring(spark.read.parquet(f"{out}/product_stats"), out, require)
     try:
@@ -77,7 +77,8 @@ def anomaly_alert_run(spark: SparkSession, root: str) -> DataFrame:
 def bulk_review_load(spark: SparkSession, root: str) -> DataFrame:
     """Validate every review, audit rejections, append accepted rows; returns the store."""
     out = work_dir(spark, "bulk_review_load")
-    validated = validation.validate(cleaning.clean_reviews(tables.reviews(spark, root)))
+    validated = validation.clean_and_validate(tables.reviews(spark, root, spread_rows=True),
+                                              cleaning.clean_reviews)
     loading.bulk_load(validated, f"{out}/reviews", f"{out}/audit")
     return spark.read.parquet(f"{out}/reviews")
 
@@ -94,7 +95,7 @@ def selective_review_load(spark: SparkSession, root: str, asin: str | None = Non
                .orderBy(F.col("count").desc(), F.col("asin")).select("asin").first())
         asin = None if top is None else top["asin"]
     out = work_dir(spark, "selective_review_load")
-    validated = validation.validate(cleaning.clean_reviews(reviews))
+    validated = validation.clean_and_validate(reviews, cleaning.clean_reviews)
     chosen = F.col("asin") == F.lit(asin) if asin is not None else F.lit(False)
     loading.selective_load(validated, chosen, f"{out}/reviews", f"{out}/audit")
     return spark.read.schema(schemas.AUDIT).parquet(f"{out}/audit")

@@ -19,8 +19,13 @@ def _rated(spark: SparkSession, root: str) -> DataFrame:
     return summaries.with_rating(tables.reviews(spark, root))
 
 
+def _text(spark: SparkSession, root: str) -> DataFrame:
+    """The review feed for jobs whose per-row work is text processing."""
+    return tables.reviews(spark, root, spread_rows=True)
+
+
 def _validated(spark: SparkSession, root: str) -> DataFrame:
-    return validation.validate(cleaning.clean_reviews(tables.reviews(spark, root)))
+    return validation.clean_and_validate(_text(spark, root), cleaning.clean_reviews)
 
 
 def _stats(spark: SparkSession, root: str) -> DataFrame:
@@ -41,12 +46,12 @@ def normalize_reviewer_name(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_review_text(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct review text with its stripped form."""
-    return cleaning.text_lookup(tables.reviews(spark, root))
+    return cleaning.text_lookup(_text(spark, root))
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Every review row with the three cleaning rules applied."""
-    return cleaning.clean_reviews(tables.reviews(spark, root))
+    return cleaning.clean_reviews(_text(spark, root))
 
 
 # Validation.
@@ -200,7 +205,7 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copied_review_texts(spark: SparkSession, root: str) -> DataFrame:
-    return duplicates.copied_review_texts(tables.reviews(spark, root))
+    return duplicates.copied_review_texts(_text(spark, root))
 
 
 def reviewer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -210,11 +215,11 @@ def reviewer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # Text and sketches.
 
 def word_counts_by_rating(spark: SparkSession, root: str) -> DataFrame:
-    return approx.word_counts_by_rating(_rated(spark, root))
+    return approx.word_counts_by_rating(summaries.with_rating(_text(spark, root)))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_words(tables.reviews(spark, root))
+    return approx.approx_top_words(_text(spark, root))
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
@@ -222,7 +227,7 @@ def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_text_length_quantiles(tables.reviews(spark, root))
+    return approx.approx_text_length_quantiles(_text(spark, root))
 
 
 def sampled_reviews_by_product(spark: SparkSession, root: str) -> DataFrame:
@@ -270,14 +275,14 @@ def rating_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Star ratings predicted from text for reviews from 2025 on, trained on older ones."""
     from reviewflow.operators import text_models
 
-    return text_models.rating_from_text(_rated(spark, root))
+    return text_models.rating_from_text(summaries.with_rating(_text(spark, root)))
 
 
 def rating_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Reviews whose text reads far more positive or negative than their stars."""
     from reviewflow.operators import text_models
 
-    return text_models.rating_text_mismatch(_rated(spark, root))
+    return text_models.rating_text_mismatch(summaries.with_rating(_text(spark, root)))
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -298,4 +303,4 @@ def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Pairs of nearly identical review texts (MinHash candidates, exact Jaccard check)."""
     from reviewflow.operators import near_duplicates
 
-    return near_duplicates.near_duplicate_reviews(tables.reviews(spark, root))
+    return near_duplicates.near_duplicate_reviews(_text(spark, root))

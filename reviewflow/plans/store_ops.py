@@ -14,7 +14,6 @@ from pyspark.sql import types as T
 
 from reviewflow.operators.duplicates import REVIEW_KEY, TIE_BREAK
 from reviewflow.plans.storage import VersionedTable
-from reviewflow.session import checkpoint_root
 
 _INT = re.compile(r"[+-]?[0-9]+", re.ASCII)
 _INT_RANGE = {T.IntegerType: 2 ** 31, T.LongType: 2 ** 63, T.ShortType: 2 ** 15, T.ByteType: 2 ** 7}
@@ -41,61 +40,92 @@ def convert_value(value: str | None, dtype: T.DataType):
     return False, None
 
 
-def update_where(df: DataFrame, filter_column: str, filter_value, update_column: str, update_value,
-                 new_columns: dict[str, T.DataType] | None = None) -> DataFrame:
-    """Set ``update_column`` to ``update_value`` on rows where ``filter_column`` equals ``filter_value``.
+def _request_update(types: dict, filter_column: str, filter_value, update_column: str, update_value,
+                    current: dict) -> tuple[str, object]:
+    """Validate one request against the column types; ``(column, new expression)``.
 
-    Values are given as text and converted to the target column's type; a
-    request that names a missing column or a value that does not convert is
-    refused (``ValueError``).  ``filter_value=None`` matches NULL.  Columns in
-    ``new_columns`` may be created: NULL on rows the update does not touch.
+    ``current`` maps column names to their present expressions.  Raises
+    ``ValueError`` for a missing column or a value that does not fit.
     """
-    types = {f.name: f.dataType for f in df.schema.fields}
-    new_columns = new_columns or {}
     if filter_column not in types:
         raise ValueError(f"unknown filter column {filter_column!r}")
-    target = types.get(update_column, new_columns.get(update_column))
+    target = types.get(update_column)
     if target is None:
         raise ValueError(f"unknown update column {update_column!r}")
     ok, val = convert_value(update_value, target)
     if not ok:
         raise ValueError(f"value {update_value!r} does not fit column {update_column!r} of type {target}")
-    fc = F.col(filter_column)
+    fc = current[filter_column]
     match = fc.isNull() if filter_value is None else (fc.cast("string") == F.lit(str(filter_value)))
-    current = F.col(update_column) if update_column in types else F.lit(None).cast(target)
-    updated = F.when(F.coalesce(match, F.lit(False)), F.lit(val).cast(target)).otherwise(current)
-    return df.withColumn(update_column, updated)
+    new = F.when(F.coalesce(match, F.lit(False)), F.lit(val).cast(target)).otherwise(current[update_column])
+    return update_column, new
+
+
+def update_where(df: DataFrame, filter_column: str, filter_value, update_column: str, update_value,
+                 new_columns: dict[str, T.DataType] | None = None) -> DataFrame:
+    """Set ``update_column`` to ``update_value`` on rows where ``filter_column`` equals ``filter_value``.
+
+    Values are given as text and converted to the target column's type; a
+    request that names a missing column or a value that does not convert is
+    refused (``ValueError``).  ``filter_value=None`` matches NULL.  Columns in
+    ``new_columns`` may be created: NULL on rows the update does not touch.
+    """
+    types = {f.name: f.dataType for f in df.schema.fields}
+    for name, dtype in (new_columns or {}).items():
+        if name not in types:
+            df = df.withColumn(name, F.lit(None).cast(dtype))
+            types[name] = dtype
+    current = {c: F.col(c) for c in df.columns}
+    col, expr = _request_update(types, filter_column, filter_value, update_column, update_value, current)
+    return df.withColumn(col, expr)
 
 
 def apply_requests(store: DataFrame, requests: DataFrame, new_columns: dict[str, T.DataType] | None = None,
-                   chunk: int = 100) -> tuple[DataFrame, DataFrame]:
+                   flush_every: int = 200) -> tuple[DataFrame, DataFrame]:
     """Apply queued update requests in order of ``requested_at``, then ``request_id``.
 
     Returns ``(updated_rows, refused_requests)``.  The request queue is a
-    control table: its rows are read in order and turned into one conditional
-    projection each, applied to the whole store in a single distributed pass
-    per ``chunk`` requests (the store itself never leaves the executors).
-    Between chunks the plan is cut with a reliable checkpoint.
+    control table: its rows are streamed to the driver in order and turned
+    into conditional column expressions; the store is rewritten in one
+    distributed pass and never leaves the executors.  Expressions are
+    composed symbolically and only materialised as a new projection when a
+    request filters on a column an earlier request changed (so it sees the
+    updated value) or after ``flush_every`` requests, which keeps expression
+    trees small and the plan shallow.
     """
     spark = store.sparkSession
-    new_columns = dict(new_columns or {})
     out = store
-    for name, dtype in new_columns.items():
-        if name not in out.columns:
+    types = {f.name: f.dataType for f in store.schema.fields}
+    for name, dtype in (new_columns or {}).items():
+        if name not in types:
             out = out.withColumn(name, F.lit(None).cast(dtype))
-    ordered = requests.orderBy("requested_at", "request_id").toLocalIterator()
+            types[name] = dtype
+    cols = list(out.columns)
+    current = {c: F.col(c) for c in cols}
+    dirty: set[str] = set()
+    pending = 0
+
+    def flush():
+        nonlocal out, current, dirty, pending
+        if dirty:
+            out = out.select(*[current[c].alias(c) for c in cols])
+        current = {c: F.col(c) for c in cols}
+        dirty, pending = set(), 0
+
     refused = []
-    applied = 0
-    for r in ordered:
+    for r in requests.orderBy("requested_at", "request_id").toLocalIterator():
+        if r["filter_column"] in dirty or pending >= flush_every:
+            flush()
         try:
-            out = update_where(out, r["filter_column"], r["filter_value"], r["update_column"], r["update_value"])
+            col, expr = _request_update(types, r["filter_column"], r["filter_value"], r["update_column"],
+                                        r["update_value"], current)
         except ValueError as exc:
             refused.append((r["request_id"], str(exc)))
             continue
-        applied += 1
-        if applied % chunk == 0:
-            checkpoint_root(spark)
-            out = out.checkpoint()
+        current[col] = expr
+        dirty.add(col)
+        pending += 1
+    flush()
     refusals = spark.createDataFrame(refused, "request_id long, reason string")
     return out, refusals
 

@@ -19,12 +19,25 @@ def test_statistics_read_two_columns_and_shuffle_once(spark, data_dir):
 
 
 def test_cleaning_and_validation_have_no_shuffle_or_python(spark, data_dir):
-    plan = _plan(reports.validate_reviews(spark, str(data_dir / "sf0.01")))
+    from reviewflow.operators import cleaning, validation
+    from reviewflow.sources import tables
+
+    raw = tables.reviews(spark, str(data_dir / "sf0.01"))
+    plan = _plan(validation.accepted(validation.clean_and_validate(raw, cleaning.clean_reviews)))
     assert "Exchange" not in plan
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF"):
         assert python_node not in plan
 
 
+def test_spreading_only_applies_to_under_split_scans(spark, data_dir):
+    from reviewflow.sources import tables
+
+    df = tables.reviews(spark, str(data_dir / "sf0.01"))
+    wide = df.repartition(spark.sparkContext.defaultParallelism * 2)
+    assert tables.spread(wide) is wide
+    assert tables.spread(df).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
+
+
 def test_reports_use_no_python_udfs(spark, data_dir):
     root = str(data_dir / "sf0.01")
     for name in ["product_reviewer_summary", "rating_histogram", "alert_report", "word_counts_by_rating",
