@@ -101,3 +101,41 @@ def test_text_model_beats_median_baseline(spark, data_dir):
     median = train.agg(F.percentile("rating", 0.5)).first()[0]
     base = pred.agg(F.avg(F.abs(F.col("actual") - F.lit(median)))).first()[0]
     assert mae <= 0.9 * base
+
+
+def test_mismatch_flags_texts_that_contradict_their_stars(spark):
+    from reviewflow.operators import text_models
+
+    # Made-up reviews: clearly glowing and clearly angry texts with matching
+    # stars, three glowing texts rated 1 and two angry texts rated 5, plus an
+    # empty text and a NULL rating that must be left out.
+    good = "great excellent love it perfect wonderful"
+    bad = "terrible awful broken refund waste junk"
+    rows = [(f"A{i}", f"R{i}", 1_600_000_000 + i, good, 5) for i in range(60)]
+    rows += [(f"B{i}", f"S{i}", 1_600_000_000 + i, bad, 1) for i in range(60)]
+    rows += [("C1", "T1", 1, good, 1), ("C2", "T2", 2, good + " really", 1), ("C3", "T3", 3, "love it great", 1),
+             ("D1", "U1", 4, bad, 5), ("D2", "U2", 5, "awful junk", 5),
+             ("E1", "V1", 6, "!!!", 1), ("E2", "V2", 7, good, None)]
+    rated = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, "
+                                        "reviewText string, rating int")
+    out = {r["asin"]: r for r in text_models.rating_text_mismatch(rated).collect()}
+    assert set(out) == {"C1", "C2", "C3", "D1", "D2"}
+    assert all(out[a]["direction"] == "text more positive" for a in ("C1", "C2", "C3"))
+    assert all(out[a]["direction"] == "text more negative" for a in ("D1", "D2"))
+    assert all(abs(r["text_score"] - r["rating"]) >= 2.5 for r in out.values())
+
+
+def test_text_model_maps_classes_to_stars_when_some_stars_are_missing(spark):
+    from reviewflow.operators import text_models
+
+    # Made-up reviews: training (before 2025) holds only 1- and 5-star texts;
+    # the later rows must still be predicted on the 1-to-5 scale.
+    good = "great excellent love it perfect wonderful"
+    bad = "terrible awful broken refund waste junk"
+    before, after = text_models.CUTOFF_2025 - 1000, text_models.CUTOFF_2025 + 1000
+    rows = [(f"A{i}", "R", before, good, 5) for i in range(30)] + [(f"B{i}", "R", before, bad, 1) for i in range(30)]
+    rows += [("G", "R", after, good, 4), ("G", "R", after, good, 4), ("K", "R", after, bad, 2), ("N", "R", None, good, 5)]
+    rated = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, "
+                                        "reviewText string, rating int")
+    got = sorted((r["asin"], r["actual"], r["predicted"]) for r in text_models.rating_from_text(rated).collect())
+    assert got == [("G", 4, 5), ("G", 4, 5), ("K", 2, 1)]
