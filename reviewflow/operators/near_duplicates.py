@@ -9,6 +9,9 @@
 4. Documents sharing all ``ROWS`` values of any band become candidates.  A
    bucket is linked as a star to its smallest document rather than as all
    pairs, so a crowded bucket costs ``n - 1`` candidate pairs, not ``n^2``.
+   The report therefore lists near-copies of each bucket's representative;
+   two other members of one bucket are paired only through a bucket in which
+   one of them is the representative.
 5. Candidates are verified by the exact Jaccard similarity of their 3-gram
    sets; pairs at or above ``threshold`` are reported.
 """
