@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from reviewflow.functions.ratings import cast_rating, half_up_ratio, mean_half_up, stddev_half_up
 from reviewflow.functions.text import code_points, strip_text
-from reviewflow.functions.times import utc_month_of_seconds
+from reviewflow.functions.times import utc_day_of_seconds, utc_month_of_seconds
 
 
 def with_rating(reviews: DataFrame, raw: str = "overall", out: str = "rating") -> DataFrame:
@@ -142,3 +142,19 @@ def uniform_raters(rated: DataFrame, rating: str = "rating", min_ratings: int =
             .agg(F.count(rating).alias("ratings"), F.min(rating).alias("lo"), F.max(rating).alias("hi"))
             .filter((F.col("ratings") >= min_ratings) & (F.col("lo") == F.col("hi")))
             .select("reviewerID", "ratings", F.col("lo").cast("int").alias("rating")))
+
+
+def reviewer_daily_bursts(reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
+    """Reviewers who post at least ``min_reviews`` reviews on one UTC day.
+
+    Many reviews from one account in a single day are a common sign of paid or
+    automated reviewing.  One row per reviewer and day at or over the bar,
+    with the number of reviews and of distinct products.  Rows without a
+    reviewer id or a review time are left out.  One ``groupBy`` on (reviewer,
+    day): a reviewer holding a third of all rows is merged from per-task
+    partial counts.
+    """
+    return (reviews.filter((F.coalesce(F.col("reviewerID"), F.lit("")) != "") & F.col("unixReviewTime").isNotNull())
+            .groupBy("reviewerID", utc_day_of_seconds("unixReviewTime").alias("day"))
+            .agg(F.count(F.lit(1)).alias("reviews"), F.count_distinct("asin").alias("products"))
+            .filter(F.col("reviews") >= min_reviews))

@@ -146,6 +146,11 @@ def uniform_raters(spark: SparkSession, root: str) -> DataFrame:
     return summaries.uniform_raters(_rated(spark, root))
 
 
+def reviewer_daily_bursts(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers with three or more reviews on one UTC day."""
+    return summaries.reviewer_daily_bursts(tables.reviews(spark, root))
+
+
 def top_helpful_reviews(spark: SparkSession, root: str) -> DataFrame:
     return ranking.top_helpful_reviews(tables.reviews(spark, root))
 
