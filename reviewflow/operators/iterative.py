@@ -22,6 +22,21 @@ def _valid_pairs(rated: DataFrame, rating: str = "rating") -> DataFrame:
             .agg(F.count(F.lit(1)).alias("c"), F.sum(F.col(rating).cast("double")).alias("sr")))
 
 
+def _bias_half_round(pairs: DataFrame, key: str, other: DataFrame | None, other_key: str, mu: float,
+                     reg: float) -> DataFrame:
+    """One side's biases from the other side's: ``(key, n, s, b)``.
+
+    ``n`` and ``s`` are the side's row count and rating sum, taken in the same
+    aggregate (every pair joins its other-side bias), so no count table is
+    joined back.  ``other=None`` means every other-side bias is zero.
+    """
+    joined = pairs if other is None else pairs.join(other.select(other_key, F.col("b").alias("_ob")), other_key)
+    offset = F.lit(mu) if other is None else F.lit(mu) + F.col("_ob")
+    return (joined.groupBy(key)
+            .agg(F.sum("c").alias("n"), F.sum("sr").alias("s"), F.sum(F.col("sr") - F.col("c") * offset).alias("r"))
+            .select(key, "n", "s", (F.col("r") / (F.lit(reg) + F.col("n"))).alias("b")))
+
+
 def reviewer_bias_adjusted_ratings(rated: DataFrame, rounds: int = 10, reg: float = 10.0,
                                    rating: str = "rating") -> DataFrame:
     """Product ratings corrected for reviewer harshness by alternating bias estimates.
@@ -30,29 +45,22 @@ def reviewer_bias_adjusted_ratings(rated: DataFrame, rounds: int = 10, reg: floa
     sets every product bias to the regularised mean residual of its rows, then
     every reviewer bias likewise from the product biases.  Sums over a pair's
     rows are ``sr - c * (mu + other_bias)``, so the rows are never revisited.
+    Each half-round is one shuffle join of the pairs with the other side's
+    biases (adaptive execution splits a hot product's or reviewer's partition)
+    and one aggregate with map-side partial sums.
     """
     spark = rated.sparkSession
     checkpoint_root(spark)
     pairs = _valid_pairs(rated, rating).checkpoint()
     tot = pairs.agg(F.sum("sr").alias("s"), F.sum("c").alias("n")).first()
     mu = float(tot["s"] / tot["n"]) if tot["n"] else 0.0
-    items = pairs.groupBy("asin").agg(F.sum("c").alias("n_i"), F.sum("sr").alias("s_i")).checkpoint()
-    users = pairs.groupBy("reviewerID").agg(F.sum("c").alias("n_u"))
-    b_u = users.select("reviewerID", F.lit(0.0).alias("b_u"))
+    b_u = None
     b_i = None
     for _ in range(rounds):
-        res_i = (pairs.join(b_u, "reviewerID")
-                 .groupBy("asin").agg(F.sum(F.col("sr") - F.col("c") * (mu + F.col("b_u"))).alias("r")))
-        b_i = (res_i.join(items, "asin")
-               .select("asin", (F.col("r") / (F.lit(reg) + F.col("n_i"))).alias("b_i"))).checkpoint()
-        res_u = (pairs.join(b_i, "asin")
-                 .groupBy("reviewerID").agg(F.sum(F.col("sr") - F.col("c") * (mu + F.col("b_i"))).alias("r")))
-        b_u = (res_u.join(users, "reviewerID")
-               .select("reviewerID", (F.col("r") / (F.lit(reg) + F.col("n_u"))).alias("b_u"))).checkpoint()
-    return (items.join(b_i, "asin")
-            .select("asin", F.col("n_i").cast("long").alias("reviews"),
-                    (F.col("s_i") / F.col("n_i")).alias("raw_mean"),
-                    (mu + F.col("b_i")).alias("adjusted")))
+        b_i = _bias_half_round(pairs, "asin", b_u, "reviewerID", mu, reg).checkpoint()
+        b_u = _bias_half_round(pairs, "reviewerID", b_i, "asin", mu, reg).select("reviewerID", "b").checkpoint()
+    return b_i.select("asin", F.col("n").cast("long").alias("reviews"), (F.col("s") / F.col("n")).alias("raw_mean"),
+                      (mu + F.col("b")).alias("adjusted"))
 
 
 def reviewer_product_components(reviews: DataFrame) -> DataFrame:
