@@ -1,8 +1,13 @@
 """Column expressions for review text and reviewer names.
 
-The cleaning rules keep only ASCII word characters and ASCII white space.  The
-character classes are spelled out rather than written as ``\\w`` and ``\\s`` so
-the meaning does not depend on a regex engine's Unicode flags.
+The cleaning rules keep only ASCII word characters and ASCII white space.
+
+Spark evaluates these patterns with ``java.util.regex`` and never sets its
+Unicode flag, so ``\\w`` is exactly ``[a-zA-Z_0-9]``, ``\\W`` its complement
+and ``\\s`` exactly the six ASCII white-space characters ``[ \\t\\n\\x0B\\f\\r]``.
+The shorthand classes are used because Java matches them several times faster
+than the same classes spelled out as ranges; the tests check that both
+spellings give the same result on every code point.
 """
 
 from __future__ import annotations
@@ -13,14 +18,14 @@ from pyspark.sql import functions as F
 # Characters that survive cleaning: ASCII letters, digits, underscore, and the
 # six ASCII white-space characters (space, tab, line feed, vertical tab, form
 # feed, carriage return).
-KEEP_CLASS = "A-Za-z0-9_ \\t\\n\\x0B\\f\\r"
+KEEP_CLASS = "\\w\\s"
 # Runs of dropped characters are removed in one replacement each.
 _DROP = f"[^{KEEP_CLASS}]+"
 _KEPT = f"[{KEEP_CLASS}]"
 # A word is a maximal run of ASCII letters, digits and underscore.
-_NON_WORD_RUN = "[^A-Za-z0-9_]+"
-_ASCII_SPACE_RUN = "[ \\t\\n\\x0B\\f\\r]+"
-_OUTER_ASCII_SPACE = "^[ \\t\\n\\x0B\\f\\r]+|[ \\t\\n\\x0B\\f\\r]+$"
+NON_WORD_RUN = "\\W+"
+_ASCII_SPACE_RUN = "\\s+"
+_OUTER_ASCII_SPACE = "^\\s+|\\s+$"
 
 
 def _col(c: Column | str) -> Column:
@@ -67,7 +72,7 @@ def text_key(text: Column | str) -> Column:
 
 def words(text: Column | str) -> Column:
     """Array of lower-cased words of the cleaned text; empty strings removed."""
-    parts = F.split(F.lower(strip_text(text)), _NON_WORD_RUN)
+    parts = F.split(F.lower(strip_text(text)), NON_WORD_RUN)
     return F.filter(parts, lambda w: w != "")
 
 

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from reviewflow.functions.text import has_kept_char, strip_text
+from reviewflow.functions.text import NON_WORD_RUN, has_kept_char, strip_text
 
 FEATURES = 1 << 15
 # Additive smoothing of the per-star word counts.
@@ -41,7 +41,7 @@ def labelled(rated: DataFrame, rating: str = "rating") -> DataFrame:
 
 def featurize(df: DataFrame) -> DataFrame:
     """Add ``tf``, the hashed word counts of ``text``; stateless, so no pass."""
-    words = RegexTokenizer(inputCol="text", outputCol="_words", pattern="[^A-Za-z0-9_]+", toLowercase=True)
+    words = RegexTokenizer(inputCol="text", outputCol="_words", pattern=NON_WORD_RUN, toLowercase=True)
     counts = HashingTF(inputCol="_words", outputCol="tf", numFeatures=FEATURES)
     return counts.transform(words.transform(df)).drop("_words")
 

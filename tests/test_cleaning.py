@@ -68,3 +68,31 @@ def test_clean_reviews_keeps_other_columns_and_is_idempotent(spark):
     assert first[0]["style"]["size"] == "S" and first[0]["image"] == ["u1"]
     twice = clean_reviews(once.withColumn("overall", F.col("overall").cast("string"))).collect()
     assert [tuple(r) for r in twice] == [tuple(r) for r in first]
+
+
+def test_shorthand_classes_equal_the_spelled_out_ascii_classes(spark):
+    from reviewflow.functions import text
+
+    # Every code point of the basic plane (surrogates skipped) and a few
+    # supplementary ones, each alone and between two letters.
+    points = [c for c in range(0x10000) if not 0xD800 <= c <= 0xDFFF] + [0x1F600, 0x20000, 0x10FFFF]
+    rows = [(chr(c),) for c in points] + [(f"a{chr(c)}b",) for c in points]
+    df = spark.createDataFrame(rows, "t string")
+    spelled = {
+        "drop": F.regexp_replace("t", "[^A-Za-z0-9_ \\t\\n\\x0B\\f\\r]+", ""),
+        "kept": F.col("t").rlike("[A-Za-z0-9_ \\t\\n\\x0B\\f\\r]"),
+        "words": F.split("t", "[^A-Za-z0-9_]+"),
+        "fold": F.regexp_replace("t", "[ \\t\\n\\x0B\\f\\r]+", " "),
+    }
+    short = {
+        "drop": text.strip_text("t"),
+        "kept": text.has_kept_char("t"),
+        "words": F.split("t", text.NON_WORD_RUN),
+        "fold": F.regexp_replace("t", "\\s+", " "),
+    }
+    for name in spelled:
+        assert df.filter(~short[name].eqNullSafe(spelled[name])).count() == 0, name
+    # The kept set is exactly ASCII letters, digits, underscore and six spaces.
+    kept = {r["t"] for r in df.filter(F.length("t") == 1).filter(text.strip_text("t") == F.col("t")).collect()}
+    want = {chr(c) for c in range(128) if chr(c).isalnum() or chr(c) in "_ \t\n\x0b\f\r"}
+    assert kept == want
