@@ -13,7 +13,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.llm import packing, quality_rules, repeated_passages, secrets, simhash
+from reviewflow.llm import packing, quality_rules, repeated_passages, secrets, simhash, token_files, url_templates
+from reviewflow.session import work_dir
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -55,3 +56,21 @@ def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its SimHash and the smallest id of the near-duplicates it belongs to."""
     groups = simhash.near_duplicates(_table(spark, root, "documents"), ngram=3, max_distance=3)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"), "component_id")
+
+
+def token_file_index(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, where its token ids stand in freshly written token files, and a checksum of what is read back."""
+    path = work_dir(spark, "token-files")
+    token_files.write_token_files(_table(spark, root, "documents"), vocabulary("word_bpe_49k.json"), 2, path)
+    return token_files.read_token_files(spark, path).select(
+        "doc_id", "start", F.expr("CAST(length(ids) div 4 AS BIGINT)").alias("n_tokens"), F.crc32("ids").alias("ids_crc32"))
+
+
+#: Verdicts on hosts with their subdomains, and paths below them.
+URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example.org/en/1"), ("allow", "com/fr/"),
+             ("block", "com/de/")]
+
+
+def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Per page, whether its URL is allowed, and by which rule if any."""
+    return url_templates.judge_urls(_table(spark, root, "pages"), URL_RULES)

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import base64
 import re
+import sys
+import types
+import unicodedata
 from array import array
 from collections.abc import Callable
 
@@ -16,7 +19,7 @@ _BOUND = re.compile(r"\s (?:\s|\Z)")
 
 
 #: Words remembered at most; then remembering starts anew, which costs time but changes nothing.
-_REMEMBERED = 1_000_000
+_REMEMBERED = 250_000
 
 
 def _ranks(ranks_file: str) -> dict[bytes, int]:
@@ -24,6 +27,14 @@ def _ranks(ranks_file: str) -> dict[bytes, int]:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def kept(name: str, make: Callable[[], object]) -> object:
+    """What ``make`` returns, made once for each Python worker and kept for its later tasks."""
+    shelf = sys.modules.setdefault("_kept_encoders", types.ModuleType("_kept_encoders"))
+    if not hasattr(shelf, name):
+        setattr(shelf, name, make())
+    return getattr(shelf, name)
+
+
 def byte_level_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
     """Text to unsigned 32-bit ids under a byte-level vocabulary given as a file of token ranks.
 
@@ -70,3 +81,41 @@ def sentence_ends(ranks_file: str) -> np.ndarray:
     ends = np.zeros(max(tokens) + 2, bool)
     ends[[i for i, t in tokens.items() if t.endswith((b".", b"!", b"?", b"\n"))]] = True
     return ends
+
+
+def word_level_encoder(vocabulary_file: str) -> Callable[[str], bytes]:
+    """Text to ids under a vocabulary that drops white space, as little-endian unsigned 16- or 32-bit numbers.
+
+    No token reaches over white space, so words are encoded one by one, each
+    distinct word once.  Strings that name special tokens are ordinary text.
+    """
+    import regex
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(vocabulary_file)
+    tokenizer.encode_special_tokens = True
+    kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
+    parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+    known: dict[bytes, bytes] = {}
+    cores: dict[str, bytes] = {}
+
+    def learn(words: set[bytes]) -> None:
+        if len(known) + len(words) > _REMEMBERED:
+            known.clear()
+        if len(cores) > _REMEMBERED:
+            cores.clear()
+        split = {w: parts(unicodedata.normalize("NFC", w.decode()).lower()) for w in words}
+        new = list({p for found in split.values() for p in found}.difference(cores))
+        for core, made in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+            cores[core] = array(kind, made.ids).tobytes()
+        for word, found in split.items():
+            known[word] = b"".join([cores[p] for p in found])
+
+    def encode(text: str) -> bytes:
+        words = text.encode().split()
+        if new := set(words).difference(known):
+            learn(new if len(known) + len(new) <= _REMEMBERED else set(words))
+        return b"".join(map(known.__getitem__, words))
+
+    encode.width = 2 if kind == "H" else 4
+    return encode
