@@ -20,12 +20,12 @@ import pyarrow as pa
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame
 
-from reviewflow.llm.vocabulary import byte_level_encoder, sentence_ends
+from reviewflow.llm.vocabulary import byte_level_encoder, kept, sentence_ends
 
 #: Tokens of padding that a cut inside a document, or inside a sentence, is worth avoiding.
 INSIDE_DOCUMENT, INSIDE_SENTENCE = 2, 24
 #: Price of each sequence, and the tokens for which cuts are chosen together.
-_SEQUENCE, _TOKENS = 4, 1 << 20
+_SEQUENCE, _TOKENS = 4, 1 << 18
 END = 0
 
 
@@ -140,8 +140,8 @@ def pack_documents(docs: DataFrame, ranks_file: str, capacity: int = 1024) -> Da
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path = SparkFiles.get(name)
-        encode = byte_level_encoder(path)
-        packer = _Packer(sentence_ends(path), capacity, TaskContext.get().partitionId() << 40)
+        encode = kept("byte_level", lambda: byte_level_encoder(path))
+        packer = _Packer(kept("sentence_ends", lambda: sentence_ends(path)), capacity, TaskContext.get().partitionId() << 40)
         id_type = None
 
         def table(rows: list[tuple]) -> pa.RecordBatch:

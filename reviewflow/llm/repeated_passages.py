@@ -35,7 +35,7 @@ from reviewflow.llm.suffix_array import repeats
 
 WINDOW = 50
 #: Length of an anchor; bytes of text in a block; windows looked at in one go.
-_ANCHOR, _BLOCK, _STEP = 16, 8 << 20, 1 << 19
+_ANCHOR, _BLOCK, _STEP = 16, 4 << 20, 1 << 18
 #: Blocks that share an anchor before its windows are dealt out one by one.
 _WIDESPREAD = 1000
 _NO_ID = np.iinfo(np.int64).max
@@ -307,7 +307,7 @@ def _cleaned(block: _Block, gone: np.ndarray) -> pa.RecordBatch:
 
 def _applied(docs: DataFrame, finish, schema, widespread: int) -> DataFrame:
     blocks = stored(_blocks(docs), "repeats")
-    buckets = max(blocks.count(), 1)
+    buckets = max(2 * blocks.count(), 1)
     asked = blocks.mapInArrow(_ask(buckets), "bucket bigint, block bigint, anchors binary, several binary")
     levels = (asked.groupBy("bucket").applyInArrow(_answer(widespread), "block bigint, bucket bigint, levels binary")
               .groupBy("block").agg(F.collect_list(F.struct("bucket", "levels")).alias("levels")))
