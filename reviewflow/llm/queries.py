@@ -13,7 +13,18 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from reviewflow.llm import packing, quality_rules, repeated_passages, secrets, simhash, token_files, url_templates
+from reviewflow.llm import (
+    curve_search,
+    merge_dropout,
+    packing,
+    perplexity,
+    quality_rules,
+    repeated_passages,
+    secret_scan,
+    simhash,
+    token_files,
+    url_templates,
+)
 from reviewflow.session import work_dir
 
 
@@ -45,11 +56,11 @@ def packed_sequences(spark: SparkSession, root: str) -> DataFrame:
 
 def document_secrets(spark: SparkSession, root: str) -> DataFrame:
     """Per document, the secrets of each kind and where all of them stand."""
-    found = secrets.find_secrets(_table(spark, root, "documents"), ["doc_id"])
+    found = secret_scan.find_secrets(_table(spark, root, "documents"), ["doc_id"])
     counts = [F.expr(f"CAST(size(filter(shapes, s -> s.kind = '{kind}')) AS BIGINT)").alias(f"n_{kind}")
-              for kind in secrets.KINDS]
-    return found.select("row.doc_id", *counts, F.sha2(secrets.listed("shapes"), 256).alias("base_sha256"),
-                        secrets.listed("spans").alias("spans"))
+              for kind in secret_scan.KINDS]
+    return found.select("row.doc_id", *counts, F.sha2(secret_scan.listed("shapes"), 256).alias("base_sha256"),
+                        secret_scan.listed("spans").alias("spans"))
 
 
 def near_duplicate_documents(spark: SparkSession, root: str) -> DataFrame:
@@ -74,3 +85,19 @@ URL_RULES = [("allow", "org/"), ("block", "example.org/es/"), ("block", "example
 def page_verdicts(spark: SparkSession, root: str) -> DataFrame:
     """Per page, whether its URL is allowed, and by which rule if any."""
     return url_templates.judge_urls(_table(spark, root, "pages"), URL_RULES)
+
+
+def varied_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its token ids under merge dropout, and whether they decode to the text."""
+    return merge_dropout.encode_with_dropout(_table(spark, root, "documents"), vocabulary("piece_bpe_32k.model"))
+
+
+def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, its perplexity under a model of documents labelled good and not toxic, and whether it is kept."""
+    trusted = _table(spark, root, "labels").where("quality = 1 AND toxic = 0")
+    return perplexity.judge_by_perplexity(_table(spark, root, "documents"), trusted)
+
+
+def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
+    """For every twentieth vector, its 20 nearest others by inner product."""
+    return curve_search.nearest(_table(spark, root, "embeddings"), every=20, k=20)
