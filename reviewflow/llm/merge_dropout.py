@@ -15,6 +15,7 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
+import regex
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -23,7 +24,52 @@ from reviewflow.llm.vocabulary import kept
 
 _SPACE = "▁"
 #: Distinct words remembered at most.
-_REMEMBERED = 250_000
+_REMEMBERED = 300_000
+
+
+#: Longest word whose agenda is a plain list, which is faster than a heap there and gives the same result.
+_SHORT = 64
+_NONE = float("inf")
+_RUNS = regex.compile(r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+").findall
+
+
+def _merged_short(word: str, cost: dict[str, float], skipped: Callable[[int, int], bool]) -> list[str]:
+    parts, place = list(word), list(range(len(word)))
+    agenda = [cost.get(word[i:i + 2], _NONE) for i in range(len(word) - 1)]
+    while agenda and (least := min(agenda)) != _NONE:
+        i = agenda.index(least)
+        merged = parts[i] + parts[i + 1]
+        if skipped(place[i], len(merged)):
+            agenda[i] = _NONE
+            continue
+        parts[i] = merged
+        del parts[i + 1], place[i + 1], agenda[i]
+        if i < len(agenda):
+            agenda[i] = cost.get(merged + parts[i + 1], _NONE)
+        if i:
+            agenda[i - 1] = cost.get(parts[i - 1] + merged, _NONE)
+    return parts
+
+
+def _merged_long(word: str, cost: dict[str, float], skipped: Callable[[int, int], bool]) -> list[str]:
+    parts: list[str | None] = list(word)
+    size = len(parts)
+    after, before = list(range(1, size + 1)), list(range(-1, size - 1))
+    agenda = [(cost[pair], i, pair) for i in range(size - 1) if (pair := word[i:i + 2]) in cost]
+    heapify(agenda)
+    while agenda:
+        _, i, merged = heappop(agenda)
+        j = after[i]
+        if parts[i] is None or j >= size or parts[i] + parts[j] != merged or skipped(i, len(merged)):
+            continue
+        parts[i], parts[j], after[i] = merged, None, after[j]
+        if after[i] < size:
+            before[after[i]] = i
+            if (pair := merged + parts[after[i]]) in cost:
+                heappush(agenda, (cost[pair], i, pair))
+        if before[i] >= 0 and (pair := parts[before[i]] + merged) in cost:
+            heappush(agenda, (cost[pair], before[i], pair))
+    return [part for part in parts if part is not None]
 
 
 class Pieces:
@@ -38,37 +84,24 @@ class Pieces:
         self.ids = {model.id_to_piece(i): i for i in range(size)
                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.cost = {piece: -model.get_score(i) for piece, i in self.ids.items()}
+        #: Whether no piece joins letters to anything but the space before them.
+        self.apart = all(len(_RUNS(piece.lstrip(_SPACE))) < 2 for piece in self.ids)
         self.text = {i: piece.replace(_SPACE, " ").encode() for piece, i in self.ids.items()}
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
 
     def split(self, word: str, dropout: float, seed: int) -> list[int]:
         """Ids of ``word``, whose spaces are already marked."""
-        parts: list[str | None] = list(word)
-        size = len(parts)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        cost, limit = self.cost, int(dropout * 2**32)
+        limit = int(dropout * 2**32)
         key = xxhash.xxh64_intdigest(word, seed) if limit else 0
-        agenda = [(cost[pair], i, pair) for i in range(size - 1) if (pair := word[i:i + 2]) in cost]
-        heapify(agenda)
-        while agenda:
-            _, i, merged = heappop(agenda)
-            j = after[i]
-            if parts[i] is None or j >= size or len(parts[i]) + len(parts[j]) != len(merged) or parts[i] + parts[j] != merged:
-                continue
-            if limit and ((key ^ (i * 1_000_003 + len(merged))) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < limit:
-                continue
-            parts[i], parts[j], after[i] = merged, None, after[j]
-            if after[i] < size:
-                before[after[i]] = i
-                if (pair := merged + parts[after[i]]) in cost:
-                    heappush(agenda, (cost[pair], i, pair))
-            if before[i] >= 0 and (pair := parts[before[i]] + merged) in cost:
-                heappush(agenda, (cost[pair], before[i], pair))
+
+        def skipped(place: int, length: int) -> bool:
+            return ((key ^ (place * 1_000_003 + length)) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < limit
+
+        parts = (_merged_short if len(word) <= _SHORT else _merged_long)(word, self.cost, skipped)
         found = []
         for part in parts:
-            if part is not None:
-                known = self.ids.get(part)
-                found += [known] if known is not None else [self.bytes[b] for b in part.encode()]
+            known = self.ids.get(part)
+            found += [known] if known is not None else [self.bytes[b] for b in part.encode()]
         return found
 
     def decode(self, ids: list[int]) -> str:
@@ -79,13 +112,25 @@ class Pieces:
 def dropout_encoder(pieces: Pieces, dropout: float, seed: int) -> Callable[[str], np.ndarray]:
     """Text to 32-bit ids; merges never join a space to what stands before it, so words are encoded one by one."""
     known: dict[str, bytes] = {}
+    runs: dict[str, list[int]] = {}
+
+    def run(part: str) -> list[int]:
+        if part not in runs:
+            if len(runs) >= _REMEMBERED:
+                runs.clear()
+            runs[part] = pieces.split(part, dropout, seed)
+        return runs[part]
 
     def one(word: str) -> bytes:
         # A mark that the text itself holds is spelled in bytes, or it would come back as a space.
-        own = word.split(_SPACE)
-        ids = pieces.split(_SPACE + own[0], dropout, seed)
-        for part in own[1:]:
-            ids += [pieces.bytes[b] for b in _SPACE.encode()] + (pieces.split(part, dropout, seed) if part else [])
+        first, *others = word.split(_SPACE)
+        ids: list[int] = []
+        for lead, part in [(_SPACE, first), *(("", part) for part in others)]:
+            if not lead:
+                ids += [pieces.bytes[b] for b in _SPACE.encode()]
+            head, *rest = (_RUNS(part) if pieces.apart else [part] if part else []) or [""]
+            for piece in filter(None, [lead + head, *rest]):
+                ids += run(piece)
         return array("i", ids).tobytes()
 
     def encode(text: str) -> np.ndarray:
