@@ -40,7 +40,7 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Sequences of some documents at a time, with how often all and trusted ones hold them."""
     def rows(lang: str, good: bool, found: list[np.ndarray]) -> pa.RecordBatch:
         gram, n = np.unique(np.concatenate(found), return_counts=True)
-        return pa.record_batch([pa.array([lang] * len(gram)), pa.array(gram), pa.array(n if good else n * 0)],
+        return pa.record_batch([pa.array([lang] * len(gram), pa.string()), pa.array(gram), pa.array(n if good else n * 0)],
                                ["lang", "gram", "n"])
 
     held: dict[tuple[str, bool], list[np.ndarray]] = {}
@@ -124,7 +124,8 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0
     """
     texts = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), "text")
     known = trusted.select("doc_id").distinct().withColumn("good", F.lit(True))
-    marked = texts.join(known, "doc_id", "left").select("lang", F.coalesce("good", F.lit(False)).alias("good"), "text")
+    # A hash join never sorts the texts, and moves them the same way whatever the number of trusted documents.
+    marked = texts.join(known.hint("shuffle_hash"), "doc_id", "left").select("lang", F.coalesce("good", F.lit(False)).alias("good"), "text")
     counts = marked.mapInArrow(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = sequence_probabilities(stored(counts, "perplexity"))
     slices = -(-table.count() // _SLICE)
