@@ -57,7 +57,12 @@ def stddev_half_up(rating: Column | str, digits: int = 2) -> Column:
     """
     rating = F.col(rating) if isinstance(rating, str) else rating
     r = rating.cast("long")
-    return stddev_from_moments(F.count(r), F.sum(r), F.sum(r * r), digits)
+    return stddev_from_moments(F.count(r), F.sum(r), sum_of_squares(r), digits)
+
+
+def sum_of_squares(rating: Column) -> Column:
+    """Aggregate: exact sum of squared whole ratings, wide enough for any ratings that an INT holds."""
+    return F.sum((rating * rating).cast("decimal(28,0)"))
 
 
 def stddev_from_moments(n: Column, s1: Column, s2: Column, digits: int = 2) -> Column:

@@ -70,12 +70,17 @@ def _show(c: Column) -> Column:
     return F.coalesce(c.cast("string"), F.lit("None"))
 
 
+def _show_metric(c: Column) -> Column:
+    """A statistic with two decimals at most, never in scientific notation: ``4.5``, ``25000000.0``."""
+    return F.coalesce(F.regexp_replace(c.cast("decimal(38,2)").cast("string"), r"(\.\d)0$", "$1"), F.lit("None"))
+
+
 def render(found: DataFrame) -> DataFrame:
     """Add subject, heading and ``key: value`` text to findings."""
     is_mean = F.col("rule") == "mean"
     label = F.when(is_mean, F.lit(MEAN_LABEL)).otherwise(F.lit(STDDEV_LABEL))
     text = F.concat(F.lit("Prod_id: "), _show(F.col("asin")), F.lit("\n"), label, F.lit(": "),
-                    _show(F.col("metric")), F.lit("\n"))
+                    _show_metric(F.col("metric")), F.lit("\n"))
     return found.select("rule", "asin", "metric", F.lit(SUBJECT).alias("subject"),
                         F.when(is_mean, F.lit(MEAN_HEADING)).otherwise(F.lit(STDDEV_HEADING)).alias("heading"),
                         text.alias("text"))

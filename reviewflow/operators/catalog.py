@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from reviewflow.functions.ratings import half_up_ratio, stddev_from_moments
+from reviewflow.functions.ratings import half_up_ratio, stddev_from_moments, sum_of_squares
 from reviewflow.operators import anomalies
 
 
@@ -20,7 +20,7 @@ def _per_product(rated: DataFrame, rating: str = "rating") -> DataFrame:
     r = F.col(rating).cast("long")
     return (rated.filter(F.col("asin").isNotNull()).groupBy("asin")
             .agg(F.count(F.lit(1)).alias("reviews"), F.count(r).alias("n"),
-                 F.sum(r).alias("s1"), F.sum(r * r).alias("s2")))
+                 F.sum(r).alias("s1"), sum_of_squares(r).alias("s2")))
 
 
 def product_stats_with_catalog(rated: DataFrame, products: DataFrame, rating: str = "rating") -> DataFrame:

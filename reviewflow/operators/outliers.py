@@ -30,21 +30,23 @@ def _loo_z(x: str, n: str, s1: str, s2: str):
 
 
 def review_outlier_scores(rated: DataFrame, rating: str = "rating") -> DataFrame:
-    """Score every rated review of a product with at least three rated reviews.
+    """Score every review against the other rated reviews of its product.
 
     ``rating_z`` and ``length_z`` are leave-one-out z-scores of the rating and
-    of the cleaned text length; ``score`` is their Euclidean norm.
+    of the cleaned text length; ``score`` is their Euclidean norm.  They are
+    NULL where there is nothing to compare: without a product key or a rating
+    of 1 to 5, and for products with fewer than three rated reviews.
     """
-    base = (rated.filter(F.col("asin").isNotNull() & F.col(rating).between(1, 5))
-            .select("asin", "reviewerID", "unixReviewTime", F.col(rating).cast("double").alias("r"),
-                    F.coalesce(code_points(strip_text("reviewText")), F.lit(0)).cast("double").alias("l")))
-    per = (base.groupBy("asin")
+    base = rated.select("asin", "reviewerID", "unixReviewTime", F.col(rating).alias("rating"),
+                        F.when(F.col(rating).between(1, 5), F.col(rating)).cast("double").alias("r"),
+                        F.coalesce(code_points(strip_text("reviewText")), F.lit(0)).cast("double").alias("l"))
+    per = (base.filter(F.col("asin").isNotNull() & F.col("r").isNotNull()).groupBy("asin")
            .agg(F.count(F.lit(1)).alias("n"), F.sum("r").alias("sr"), F.sum(F.col("r") * F.col("r")).alias("sr2"),
                 F.sum("l").alias("sl"), F.sum(F.col("l") * F.col("l")).alias("sl2"))
            .filter(F.col("n") >= MIN_OTHERS + 1))
-    j = base.join(per, "asin")
-    rz = _loo_z("r", "n", "sr", "sr2")
-    lz = _loo_z("l", "n", "sl", "sl2")
-    return (j.select("asin", "reviewerID", "unixReviewTime", F.col("r").cast("int").alias("rating"),
+    j = base.join(per, "asin", "left")
+    rz = F.when(F.col("r").isNotNull(), _loo_z("r", "n", "sr", "sr2"))
+    lz = F.when(F.col("r").isNotNull(), _loo_z("l", "n", "sl", "sl2"))
+    return (j.select("asin", "reviewerID", "unixReviewTime", F.col("rating").cast("int").alias("rating"),
                      F.col("l").cast("int").alias("text_chars"), rz.alias("rating_z"), lz.alias("length_z"))
             .withColumn("score", F.sqrt(F.col("rating_z") ** 2 + F.col("length_z") ** 2)))

@@ -29,10 +29,12 @@ def column_quality_profile(df: DataFrame) -> DataFrame:
 
     # Distinct values: one hashed value per (column, row); values are compared
     # exactly by serialising each to JSON-like text inside a typed struct key.
+    exact = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
     values = df.select(F.explode(F.array(*[
-        F.struct(F.lit(i).alias("pos"), F.to_json(F.struct(F.col(f.name).alias("v"))).alias("v"))
+        F.struct(F.lit(i).alias("pos"), F.to_json(F.struct(F.col(f.name).alias("v")), exact).alias("v"))
         for i, f in enumerate(fields)])).alias("p")).select("p.pos", "p.v")
-    non_null = values.filter(F.col("v") != "{}")
+    # Only digests are shuffled, not the values themselves.
+    non_null = values.filter(F.col("v") != "{}").select("pos", F.unhex(F.sha2("v", 256)).alias("v"))
     distinct = non_null.distinct().groupBy("pos").agg(F.count(F.lit(1)).alias("distinct_values"))
     out = base.join(distinct, "pos", "left")
     return out.select("column", F.col("rows").cast("long"), F.col("nulls").cast("long"),

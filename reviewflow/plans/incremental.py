@@ -22,10 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow import schemas
-from reviewflow.functions.ratings import cast_rating
+from reviewflow.functions.ratings import cast_rating, half_up_ratio, stddev_from_moments, sum_of_squares
 from reviewflow.operators import cleaning, validation
 from reviewflow.plans.loading import ERROR, audit_rows, load_time
-from reviewflow.plans.storage import VersionedTable, append
+from reviewflow.plans.storage import VersionedTable, append, read_if_present
 from reviewflow.sources import landing
 
 MALFORMED_MSG = "line is not a JSON object"
@@ -50,17 +50,10 @@ def accepted_lines(verdicts: DataFrame) -> DataFrame:
     return verdicts.filter(F.col("_ok") & F.col("status")).select(*STORE_COLUMNS)
 
 
-def _exists(spark: SparkSession, path: str) -> DataFrame | None:
-    try:
-        return spark.read.parquet(path)
-    except Exception:
-        return None
-
-
 def committed(spark: SparkSession, state: str, table: str) -> DataFrame | None:
     """Rows of ``store`` or ``audit`` written by committed runs only."""
-    ledger = _exists(spark, f"{state}/ledger")
-    data = _exists(spark, f"{state}/{table}")
+    ledger = read_if_present(spark, f"{state}/ledger")
+    data = read_if_present(spark, f"{state}/{table}")
     if ledger is None or data is None:
         return None
     runs = ledger.select("run_id").distinct()
@@ -75,7 +68,7 @@ def load_new_files(spark: SparkSession, lines: DataFrame, state: str, max_files:
     """
     state = state.rstrip("/")
     files = lines.groupBy("batch_file").agg(F.min("arrived_at").alias("arrived_at"))
-    ledger = _exists(spark, f"{state}/ledger")
+    ledger = read_if_present(spark, f"{state}/ledger")
     pending = files if ledger is None else files.join(ledger.select("batch_file"), "batch_file", "left_anti")
     if max_files is not None:
         pending = pending.orderBy("arrived_at", "batch_file").limit(max_files)
@@ -103,7 +96,8 @@ def incremental_batch_load(spark: SparkSession, lines: DataFrame, state: str,
     """Run loads until every landing file is loaded; return the store rows."""
     while load_new_files(spark, lines, state, max_files) > 0:
         pass
-    return committed(spark, state, "store")
+    store = committed(spark, state, "store")
+    return accepted_lines(line_verdicts(lines.limit(0))) if store is None else store
 
 
 # Running product statistics kept as mergeable moments.
@@ -112,7 +106,7 @@ def moments(rows: DataFrame, raw: str = "overall") -> DataFrame:
     """Per asin: rows, non-NULL ratings, their sum and sum of squares."""
     r = cast_rating(F.col(raw)).cast("long")
     return (rows.groupBy("asin")
-            .agg(F.count(r).alias("n"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2")))
+            .agg(F.count(r).alias("n"), F.sum(r).alias("s1"), sum_of_squares(r).alias("s2")))
 
 
 def merge_moments(*parts: DataFrame) -> DataFrame:
@@ -123,8 +117,6 @@ def merge_moments(*parts: DataFrame) -> DataFrame:
 
 
 def stats_from_moments(m: DataFrame) -> DataFrame:
-    from reviewflow.functions.ratings import half_up_ratio, stddev_from_moments
-
     return m.select("asin", half_up_ratio(F.col("s1"), F.col("n")).alias("Average_ratings"),
                     stddev_from_moments(F.col("n"), F.col("s1"), F.col("s2")).alias("standard_dev"))
 

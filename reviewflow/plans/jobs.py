@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from reviewflow import schemas
 from reviewflow.operators import anomalies, cleaning, duplicates, summaries, validation
 from reviewflow.plans import incremental, loading, store_ops
-from reviewflow.plans.storage import VersionedTable, append
+from reviewflow.plans.storage import VersionedTable, append, read_if_present
 from reviewflow.session import work_dir
 from reviewflow.sources import landing, tables
 
@@ -50,10 +50,13 @@ def run_review_etl(raw: DataFrame, out: str, require: str = "all") -> DataFrame:
     validated = validation.clean_and_validate(raw, cleaning.clean_reviews)
     loading.bulk_load(validated, f"{out}/reviews", f"{out}/audit")
     run_monitoring(spark.read.parquet(f"{out}/product_stats"), out, require)
-    try:
-        return spark.read.schema(_clean_schema(raw)).parquet(f"{out}/reviews")
-    except Exception:
-        return spark.createDataFrame([], _clean_schema(raw))
+    return _store(spark, f"{out}/reviews", _clean_schema(raw))
+
+
+def _store(spark: SparkSession, path: str, schema) -> DataFrame:
+    """The review store at ``path``, empty if no load has accepted a row yet."""
+    found = read_if_present(spark, path, schema)
+    return spark.createDataFrame([], schema) if found is None else found
 
 
 def _clean_schema(raw: DataFrame):
@@ -77,10 +80,9 @@ def anomaly_alert_run(spark: SparkSession, root: str) -> DataFrame:
 def bulk_review_load(spark: SparkSession, root: str) -> DataFrame:
     """Validate every review, audit rejections, append accepted rows; returns the store."""
     out = work_dir(spark, "bulk_review_load")
-    validated = validation.clean_and_validate(tables.reviews(spark, root, spread_rows=True),
-                                              cleaning.clean_reviews)
-    loading.bulk_load(validated, f"{out}/reviews", f"{out}/audit")
-    return spark.read.parquet(f"{out}/reviews")
+    raw = tables.reviews(spark, root, spread_rows=True)
+    loading.bulk_load(validation.clean_and_validate(raw, cleaning.clean_reviews), f"{out}/reviews", f"{out}/audit")
+    return _store(spark, f"{out}/reviews", _clean_schema(raw))
 
 
 def selective_review_load(spark: SparkSession, root: str, asin: str | None = None) -> DataFrame:

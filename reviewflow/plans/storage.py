@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -35,6 +36,17 @@ def read(spark: SparkSession, path: str, fmt: str = "parquet", schema=None) -> D
     return r.load(path)
 
 
+def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None if nothing was written there; any other failure is raised."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    try:
+        return reader.parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return None
+
+
 class VersionedTable:
     """A table kept as immutable, numbered snapshots under ``root``."""
 
@@ -45,10 +57,7 @@ class VersionedTable:
         self.log_path = f"{self.root}/_commits"
 
     def _log(self) -> DataFrame | None:
-        try:
-            return self.spark.read.schema(_LOG_SCHEMA).parquet(self.log_path)
-        except Exception:
-            return None
+        return read_if_present(self.spark, self.log_path, _LOG_SCHEMA)
 
     def latest(self) -> tuple[int, str] | None:
         """``(version, path)`` of the newest committed snapshot, or None."""

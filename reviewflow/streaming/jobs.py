@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow import schemas
-from reviewflow.functions.ratings import cast_rating, half_up_ratio, stddev_from_moments
+from reviewflow.functions.ratings import cast_rating, half_up_ratio, stddev_from_moments, sum_of_squares
 from reviewflow.operators import anomalies
 from reviewflow.plans import incremental
 from reviewflow.plans.loading import load_time
@@ -72,7 +72,7 @@ def latest_rows(spark: SparkSession, path: str, key: list[str]) -> DataFrame:
 def _moments(stream_df: DataFrame) -> DataFrame:
     r = cast_rating(F.col("overall")).cast("long")
     return (stream_df.groupBy("asin")
-            .agg(F.count(r).alias("n"), F.sum(r).alias("s1"), F.sum(r * r).alias("s2")))
+            .agg(F.count(r).alias("n"), F.sum(r).alias("s1"), sum_of_squares(r).alias("s2")))
 
 
 def _stats(m: DataFrame) -> DataFrame:

@@ -34,7 +34,8 @@ def test_outlier_scores_match_leave_one_out(spark):
                 sd = max(others[col].std(ddof=1), outliers.SD_FLOOR)
                 zs.append((row[col] - others[col].mean()) / sd)
             want[(row.asin, row.reviewerID)] = zs
-    assert set(got) == set(want)
+    assert set(got) == {(a, u) for a, u, *_ in rows}
+    assert all(got[key]["score"] is None for key in set(got) - set(want))
     for key, (rz, lz) in want.items():
         r = got[key]
         assert math.isclose(r["rating_z"], rz, abs_tol=1e-9)
@@ -56,4 +57,7 @@ def test_recommendations_skip_reviewed_products_and_rank_by_score(spark, data_di
     w = Window.partitionBy("reviewerID").orderBy("rank")
     prev = recs.withColumn("_prev", F.lag("score").over(w))
     assert prev.filter(F.col("_prev") < F.col("score")).count() == 0
-    assert per.count() > 0
+    # Far more products exist than any reviewer has reviewed, so everyone in the model gets all five.
+    assert per.filter(F.col("n") < 5).count() == 0
+    usable = rated.filter("rating BETWEEN 1 AND 5 AND coalesce(asin, '') <> '' AND coalesce(reviewerID, '') <> ''")
+    assert per.count() == usable.select("reviewerID").distinct().count()
