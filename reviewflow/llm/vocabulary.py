@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import os
 import re
 import sys
 import types
@@ -19,7 +20,7 @@ _BOUND = re.compile(r"\s (?:\s|\Z)")
 
 
 #: Words remembered at most; then remembering starts anew, which costs time but changes nothing.
-_REMEMBERED = 250_000
+_REMEMBERED = 400_000
 
 
 def _ranks(ranks_file: str) -> dict[bytes, int]:
@@ -92,6 +93,7 @@ def word_level_encoder(vocabulary_file: str) -> Callable[[str], bytes]:
     import regex
     from tokenizers import Tokenizer
 
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
     tokenizer = Tokenizer.from_file(vocabulary_file)
     tokenizer.encode_special_tokens = True
     kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
@@ -104,7 +106,7 @@ def word_level_encoder(vocabulary_file: str) -> Callable[[str], bytes]:
             known.clear()
         if len(cores) > _REMEMBERED:
             cores.clear()
-        split = {w: parts(unicodedata.normalize("NFC", w.decode()).lower()) for w in words}
+        split = {w: parts(w.decode()) for w in words}
         new = list({p for found in split.values() for p in found}.difference(cores))
         for core, made in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
             cores[core] = array(kind, made.ids).tobytes()
@@ -112,7 +114,8 @@ def word_level_encoder(vocabulary_file: str) -> Callable[[str], bytes]:
             known[word] = b"".join([cores[p] for p in found])
 
     def encode(text: str) -> bytes:
-        words = text.encode().split()
+        # The vocabulary lowers each character by itself, so a final sigma is like any other.
+        words = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().encode().split()
         if new := set(words).difference(known):
             learn(new if len(known) + len(new) <= _REMEMBERED else set(words))
         return b"".join(map(known.__getitem__, words))
