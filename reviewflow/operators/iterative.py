@@ -92,3 +92,25 @@ def reviewer_product_components(reviews: DataFrame) -> DataFrame:
     return (lab_a.join(sizes, "lab")
             .select("asin", F.col("lab").alias("component"), F.col("products").cast("long"),
                     F.coalesce(F.col("reviewers"), F.lit(0)).cast("long").alias("reviewers")))
+
+
+def linked_groups(links: DataFrame) -> DataFrame:
+    """Connected groups of the undirected links ``(a, b)``: ``node`` and ``group``, the group's smallest node.
+
+    Every round takes the smallest label among a node's neighbours and then
+    that label's own label, so long chains shorten by more than one step.
+    """
+    checkpoint_root(links.sparkSession)
+    edges = links.select("a", "b").union(links.select("b", "a")).distinct().checkpoint()
+    labels = edges.groupBy(F.col("a").alias("node")).agg(F.least("node", F.min("b")).alias("group")).checkpoint()
+    while True:
+        near = (edges.join(labels.withColumnRenamed("node", "b"), "b")
+                .groupBy(F.col("a").alias("node")).agg(F.min("group").alias("near")))
+        onward = labels.select(F.col("node").alias("near_or_own"), F.col("group").alias("onward"))
+        closer = (labels.join(near, "node").withColumn("near_or_own", F.least("group", "near"))
+                  .join(onward, "near_or_own")
+                  .select("node", F.least("near_or_own", "onward").alias("group"), F.col("group").alias("old"))
+                  .checkpoint())
+        labels = closer.select("node", "group")
+        if closer.filter(F.col("group") != F.col("old")).isEmpty():
+            return labels

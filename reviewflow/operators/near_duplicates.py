@@ -1,77 +1,83 @@
-"""Near-duplicate review texts by MinHash with banding (locality-sensitive hashing).
+"""Clusters of reviews whose texts are copies or near-copies of each other.
 
-1. Texts are normalised (cleaned, lower-cased, white space folded); exact
-   copies collapse to one document, represented by its smallest review key.
-2. A document's features are its word 3-grams, hashed to integers.
-3. ``BANDS * ROWS`` MinHash values are computed with Spark's higher-order
-   array functions (JVM-side, no Python); each band hashes its own ``ROWS``
-   values, so every MinHash is computed exactly once.
-4. Documents sharing all ``ROWS`` values of any band become candidates.  A
-   bucket is linked as a star to its smallest document rather than as all
-   pairs, so a crowded bucket costs ``n - 1`` candidate pairs, not ``n^2``.
-   The report therefore lists near-copies of each bucket's representative;
-   two other members of one bucket are paired only through a bucket in which
-   one of them is the representative.
-5. Candidates are verified by the exact Jaccard similarity of their 3-gram
-   sets; pairs at or above ``threshold`` are reported.
+1. Texts are normalised (cleaned, lower-cased, white space folded).  Exact
+   copies, however short, are one text from here on.
+2. A text's features are its five-word shingles, hashed.  Texts that agree in
+   all ``ROWS`` MinHash values of one of ``BANDS`` bands share a bucket.
+3. In each bucket every text is compared with the bucket's first one by exact
+   Jaccard similarity.  Those that are not alike form a smaller bucket, which
+   is treated the same way, until none are left.  No step emits all pairs of
+   a bucket, and none leaves a text uncompared.
+4. Linked texts form clusters, and every review gets its text's cluster.
 """
 
 from __future__ import annotations
 
+import random
+
 from pyspark.ml.feature import NGram
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import text_key
+from reviewflow.operators.iterative import linked_groups
 from reviewflow.session import checkpoint_root
 
-BANDS, ROWS = 8, 4
+BANDS, ROWS = 8, 3
 PRIME = 2147483647
-MIN_SHINGLES = 5
+REVIEW = ["asin", "reviewerID", "unixReviewTime"]
+
+
+def _min_hash(shingles: str, factor: int, offset: int) -> Column:
+    return F.array_min(F.transform(shingles, lambda x: F.pmod(x * F.lit(factor) + F.lit(offset), F.lit(PRIME))))
 
 
-def _coefficients(n: int, seed: int = 12345) -> list[tuple[int, int]]:
-    import random
+def _min_hashes(shingles: str, n: int) -> list[Column]:
+    rnd = random.Random(12345)
+    return [_min_hash(shingles, rnd.randrange(1, PRIME), rnd.randrange(0, PRIME)) for _ in range(n)]
 
-    rnd = random.Random(seed)
-    return [(rnd.randrange(1, PRIME), rnd.randrange(0, PRIME)) for _ in range(n)]
 
+def _links(texts: DataFrame, threshold: float) -> DataFrame:
+    """Pairs ``(a, b)`` of texts whose shingle sets have Jaccard similarity >= ``threshold``."""
+    mins = _min_hashes("shingles", BANDS * ROWS)
+    bands = [F.xxhash64(F.lit(i), *mins[i * ROWS:(i + 1) * ROWS]) for i in range(BANDS)]
+    members = texts.select("doc", F.explode(F.array(*bands)).alias("bucket")).checkpoint()
+    found = None
+    while True:
+        first = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+        compared = members.join(first.drop("n"), "bucket").filter("doc <> a").withColumnRenamed("doc", "b").checkpoint()
+        if compared.isEmpty():
+            return members.sparkSession.createDataFrame([], "a long, b long") if found is None else found
+        sides = (compared.select("a", "b").distinct()
+                 .join(texts.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
+                 .join(texts.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b"))
+        common = F.size(F.array_intersect("x", "y"))
+        alike = (sides.filter(common >= threshold * (F.size("x") + F.size("y") - common))
+                 .select("a", "b").checkpoint())
+        found = alike if found is None else found.unionByName(alike)
+        members = compared.join(alike, ["a", "b"], "left_anti").select(F.col("b").alias("doc"), "bucket")
 
-def _universal_hash(a: int, b: int):
-    """``x -> (a * x + b) mod PRIME`` as a Spark lambda."""
-    return lambda x: F.pmod(x * F.lit(a) + F.lit(b), F.lit(PRIME))
 
+def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
+    """Reviews that share their text, or nearly, with another review.
 
-def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.7) -> DataFrame:
-    """Pairs of distinct review texts with 3-gram Jaccard similarity >= ``threshold``."""
-    keyed = reviews.select(text_key(F.col("reviewText")).alias("k"), "asin", "reviewerID", "unixReviewTime") \
-        .filter(F.col("k").isNotNull())
-    docs = (keyed.groupBy("k")
-            .agg(F.min(F.struct("asin", "reviewerID", "unixReviewTime")).alias("rep"),
-                 F.count(F.lit(1)).alias("copies"))
-            .withColumn("doc", F.xxhash64("k")))
-    words = docs.select("doc", "rep", F.split(F.col("k"), " ").alias("w"))
-    grams = NGram(n=3, inputCol="w", outputCol="g").transform(words)
-    sh = grams.select("doc", "rep", F.array_distinct(F.transform(
-        "g", lambda g: F.pmod(F.xxhash64(g), F.lit(PRIME)))).alias("sh"))
-    # The shingle table is read three times (signatures and both sides of the
-    # verification join); a reliable checkpoint computes it once and keeps
-    # Catalyst from inlining the array expressions into every reference.
-    checkpoint_root(docs.sparkSession)
-    sh = sh.filter(F.size("sh") >= MIN_SHINGLES).checkpoint()
-    mins = [F.array_min(F.transform("sh", _universal_hash(a, b))) for a, b in _coefficients(BANDS * ROWS)]
-    bands = [F.xxhash64(F.array(*mins[i * ROWS:(i + 1) * ROWS])) for i in range(BANDS)]
-    banded = sh.select("doc", F.posexplode(F.array(*bands)).alias("band", "bucket"))
-    heads = banded.groupBy("band", "bucket").agg(F.min("doc").alias("head"))
-    cand = (banded.join(heads, ["band", "bucket"]).filter(F.col("doc") != F.col("head"))
-            .select(F.col("head").alias("a"), F.col("doc").alias("b")).distinct())
-    A = sh.select(F.col("doc").alias("a"), F.col("rep").alias("rep_a"), F.col("sh").alias("sh_a"))
-    B = sh.select(F.col("doc").alias("b"), F.col("rep").alias("rep_b"), F.col("sh").alias("sh_b"))
-    pairs = cand.join(A, "a").join(B, "b")
-    inter = F.size(F.array_intersect("sh_a", "sh_b"))
-    union = F.size(F.array_union("sh_a", "sh_b"))
-    scored = pairs.withColumn("similarity", inter / union).filter(F.col("similarity") >= threshold)
-    return scored.select(F.col("rep_a.asin").alias("asin_a"), F.col("rep_a.reviewerID").alias("reviewerID_a"),
-                         F.col("rep_a.unixReviewTime").alias("unixReviewTime_a"),
-                         F.col("rep_b.asin").alias("asin_b"), F.col("rep_b.reviewerID").alias("reviewerID_b"),
-                         F.col("rep_b.unixReviewTime").alias("unixReviewTime_b"), "similarity")
+    One row per review and distinct text: its key, ``text_id`` (equal for
+    exact copies), ``cluster_id`` (equal for near-copies too, directly or
+    through others) and ``cluster_reviews``, the reviews in that cluster.
+    Repeated deliveries of one review count once.  Reviews without a text
+    take no part.
+    """
+    checkpoint_root(reviews.sparkSession)
+    keyed = (reviews.select(text_key("reviewText").alias("k"), *REVIEW).filter(F.col("k") != "")
+             .select(F.xxhash64("k").alias("text_id"), "k", *REVIEW))
+    split = keyed.select("text_id", "k").dropDuplicates(["text_id"]).select(
+        F.col("text_id").alias("doc"), F.split("k", " ").alias("w"))
+    grams = NGram(n=words, inputCol="w", outputCol="g").transform(split)
+    # Read in every round of comparisons, so computed once.
+    texts = grams.filter(F.size("g") > 0).select("doc", F.array_distinct(F.transform(
+        "g", lambda g: F.pmod(F.xxhash64(g), F.lit(PRIME)))).alias("shingles")).checkpoint()
+    groups = linked_groups(_links(texts, threshold)).select(F.col("node").alias("text_id"), "group")
+    placed = (keyed.drop("k").distinct().join(groups, "text_id", "left")
+              .select(*REVIEW, "text_id", F.coalesce("group", "text_id").alias("cluster_id")))
+    sizes = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_reviews")).filter("cluster_reviews > 1")
+    return placed.join(sizes, "cluster_id").select(*REVIEW, "text_id", "cluster_id", "cluster_reviews")

@@ -80,11 +80,30 @@ def anomaly_alert_run(spark: SparkSession, root: str) -> DataFrame:
 def bulk_review_load(spark: SparkSession, root: str) -> DataFrame:
     """Validate every review, audit rejections, append accepted rows; returns the store."""
     out = work_dir(spark, "bulk_review_load")
-    raw = tables.reviews(spark, root, spread_rows=True)
+    raw = tables.reviews(spark, root)
     loading.bulk_load(validation.clean_and_validate(raw, cleaning.clean_reviews), f"{out}/reviews", f"{out}/audit")
     return _store(spark, f"{out}/reviews", _clean_schema(raw))
 
 
+def audit_rejections(spark: SparkSession, root: str) -> DataFrame:
+    """Append an audit row for every rejected review; returns the audit table."""
+    audit = f"{work_dir(spark, 'audit_rejections')}/audit"
+    validated = validation.clean_and_validate(tables.reviews(spark, root), cleaning.clean_reviews)
+    append(loading.rejection_audit(validated, at=loading.load_time()), audit)
+    return spark.read.schema(schemas.AUDIT).parquet(audit)
+
+
+def json_review_scan(spark: SparkSession, root: str) -> DataFrame:
+    """Typed review rows of the landing lines; the other lines go to a quarantine table."""
+    return scan_lines(tables.review_lines(spark, root), f"{work_dir(spark, 'json_review_scan')}/quarantine")
+
+
+def scan_lines(lines: DataFrame, quarantine: str) -> DataFrame:
+    """Parse landing lines, appending those that are not one JSON object to ``quarantine`` with file and line number."""
+    append(landing.malformed_lines(lines), quarantine)
+    return landing.parse_lines(lines)
+
+
 def selective_review_load(spark: SparkSession, root: str, asin: str | None = None) -> DataFrame:
     """Load the reviews of one product; returns the audit rows written for them.
 

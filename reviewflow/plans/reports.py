@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.operators import anomalies, approx, catalog, cleaning, duplicates, iterative
-from reviewflow.operators import profile, ranking, sampling, summaries, validation
+from reviewflow.operators import profile, ranking, sampling, summaries, trends, validation
 from reviewflow.sources import landing, tables
 
 
@@ -19,13 +19,8 @@ def _rated(spark: SparkSession, root: str) -> DataFrame:
     return summaries.with_rating(tables.reviews(spark, root))
 
 
-def _text(spark: SparkSession, root: str) -> DataFrame:
-    """The review feed for jobs whose per-row work is text processing."""
-    return tables.reviews(spark, root, spread_rows=True)
-
-
 def _validated(spark: SparkSession, root: str) -> DataFrame:
-    return validation.clean_and_validate(_text(spark, root), cleaning.clean_reviews)
+    return validation.clean_and_validate(tables.reviews(spark, root), cleaning.clean_reviews)
 
 
 def _stats(spark: SparkSession, root: str) -> DataFrame:
@@ -46,12 +41,12 @@ def normalize_reviewer_name(spark: SparkSession, root: str) -> DataFrame:
 
 def strip_review_text(spark: SparkSession, root: str) -> DataFrame:
     """Each distinct review text with its stripped form."""
-    return cleaning.text_lookup(_text(spark, root))
+    return cleaning.text_lookup(tables.reviews(spark, root))
 
 
 def clean_reviews(spark: SparkSession, root: str) -> DataFrame:
     """Every review row with the three cleaning rules applied."""
-    return cleaning.clean_reviews(_text(spark, root))
+    return cleaning.clean_reviews(tables.reviews(spark, root))
 
 
 # Validation.
@@ -81,13 +76,6 @@ def daily_validation_report(spark: SparkSession, root: str) -> DataFrame:
     return validation.daily_report(_validated(spark, root))
 
 
-def audit_rejections(spark: SparkSession, root: str) -> DataFrame:
-    """The audit rows a load writes for the rejected reviews."""
-    from reviewflow.plans.loading import rejection_audit
-
-    return rejection_audit(_validated(spark, root))
-
-
 # Rating summaries.
 
 def product_reviewer_summary(spark: SparkSession, root: str) -> DataFrame:
@@ -210,7 +198,7 @@ def exact_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def copied_review_texts(spark: SparkSession, root: str) -> DataFrame:
-    return duplicates.copied_review_texts(_text(spark, root))
+    return duplicates.copied_review_texts(tables.reviews(spark, root))
 
 
 def reviewer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
@@ -220,11 +208,11 @@ def reviewer_name_conflicts(spark: SparkSession, root: str) -> DataFrame:
 # Text and sketches.
 
 def word_counts_by_rating(spark: SparkSession, root: str) -> DataFrame:
-    return approx.word_counts_by_rating(summaries.with_rating(_text(spark, root)))
+    return approx.word_counts_by_rating(summaries.with_rating(tables.reviews(spark, root)))
 
 
 def approx_top_words(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_top_words(_text(spark, root))
+    return approx.approx_top_words(tables.reviews(spark, root))
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
@@ -232,13 +220,35 @@ def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
 
 
 def approx_text_length_quantiles(spark: SparkSession, root: str) -> DataFrame:
-    return approx.approx_text_length_quantiles(_text(spark, root))
+    return approx.approx_text_length_quantiles(tables.reviews(spark, root))
 
 
 def sampled_reviews_by_product(spark: SparkSession, root: str) -> DataFrame:
     return sampling.stratified_sample(tables.reviews(spark, root), "asin", 0.01)
 
 
+# Changes over time, and profiles that compare parts of one product's or reviewer's rows.
+
+def product_rating_drift(spark: SparkSession, root: str) -> DataFrame:
+    """Months in which a product's mean rating left its earlier mean by a star or more."""
+    return trends.product_rating_drift(_rated(spark, root))
+
+
+def verified_share_by_product(spark: SparkSession, root: str) -> DataFrame:
+    """Share of verified purchases per product, and their rating gap."""
+    return trends.verified_share_by_product(_rated(spark, root))
+
+
+def reviewer_category_spread(spark: SparkSession, root: str) -> DataFrame:
+    """How widely each reviewer's reviews spread over the categories."""
+    return trends.reviewer_category_spread(tables.reviews(spark, root))
+
+
+def load_audit_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Rejected rows per load day and validation message."""
+    return trends.load_audit_trend(tables.audit_log(spark, root))
+
+
 # Graph and iterative estimates.
 
 def reviewer_bias_adjusted_ratings(spark: SparkSession, root: str) -> DataFrame:
@@ -251,11 +261,6 @@ def reviewer_product_components(spark: SparkSession, root: str) -> DataFrame:
 
 # Landing lines.
 
-def json_review_scan(spark: SparkSession, root: str) -> DataFrame:
-    """Typed review rows of the landing lines that hold one JSON object."""
-    return landing.parse_lines(tables.review_lines(spark, root))
-
-
 def merge_category_feeds(spark: SparkSession, root: str) -> DataFrame:
     """Parsed lines of all six feeds, tagged with their category."""
     return landing.merge_category_feeds(tables.review_lines(spark, root))
@@ -280,14 +285,14 @@ def rating_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Star ratings predicted from text for reviews from 2025 on, trained on older ones."""
     from reviewflow.operators import text_models
 
-    return text_models.rating_from_text(summaries.with_rating(_text(spark, root)))
+    return text_models.rating_from_text(summaries.with_rating(tables.reviews(spark, root)))
 
 
 def rating_text_mismatch(spark: SparkSession, root: str) -> DataFrame:
     """Reviews whose text reads far more positive or negative than their stars."""
     from reviewflow.operators import text_models
 
-    return text_models.rating_text_mismatch(summaries.with_rating(_text(spark, root)))
+    return text_models.rating_text_mismatch(summaries.with_rating(tables.reviews(spark, root)))
 
 
 def product_recommendations(spark: SparkSession, root: str) -> DataFrame:
@@ -305,7 +310,7 @@ def review_outlier_scores(spark: SparkSession, root: str) -> DataFrame:
 
 
 def near_duplicate_reviews(spark: SparkSession, root: str) -> DataFrame:
-    """Pairs of nearly identical review texts (MinHash candidates, exact Jaccard check)."""
+    """Reviews whose text is a copy or near-copy of another's, with their cluster."""
     from reviewflow.operators import near_duplicates
 
-    return near_duplicates.near_duplicate_reviews(_text(spark, root))
+    return near_duplicates.near_duplicate_reviews(tables.reviews(spark, root))

@@ -64,17 +64,6 @@ UPDATE_REQUESTS = T.StructType([
     T.StructField("update_value", T.StringType()),
 ])
 
-# JSON layout of one landing line.  Style keys carry a trailing colon there.
-LANDING_JSON = T.StructType(
-    [f for f in _REVIEW_FIELDS if f.name != "style"]
-    + [T.StructField("style", T.StructType([
-        T.StructField("Size:", T.StringType()),
-        T.StructField("Color:", T.StringType()),
-        T.StructField("Format:", T.StringType()),
-    ])),
-       T.StructField("_corrupt_record", T.StringType())]
-)
-
 AUDIT = T.StructType([
     T.StructField("asin", T.StringType()),
     T.StructField("status", T.StringType()),

@@ -16,35 +16,15 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Give a scan at least one partition per core.
-
-    A table stored as one large row group is scanned by a single task, which
-    leaves the per-row work (regular expressions, JSON parsing) on one core.
-    Such a scan is spread round-robin over the session's default parallelism.
-    A large table already yields far more splits than cores, so it is left
-    as it is and pays no shuffle.
-    """
-    target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
-
-
-def _read(spark: SparkSession, root: str, name: str, schema, spread_rows: bool = False) -> DataFrame:
+def _read(spark: SparkSession, root: str, name: str, schema) -> DataFrame:
     df = spark.read.parquet(table_path(root, name))
     # Select in declared order so downstream code sees a stable layout.
-    df = df.select(*[f.name for f in schema.fields])
-    return spread(df) if spread_rows else df
+    return df.select(*[f.name for f in schema.fields])
 
 
-def reviews(spark: SparkSession, root: str, spread_rows: bool = False) -> DataFrame:
-    """The stored review feed, one row per delivered review.
-
-    ``spread_rows`` is for jobs whose per-row work is heavy (text cleaning,
-    tokenising); see :func:`spread`.
-    """
-    return _read(spark, root, "reviews", schemas.REVIEWS, spread_rows)
+def reviews(spark: SparkSession, root: str) -> DataFrame:
+    """The stored review feed, one row per delivered review."""
+    return _read(spark, root, "reviews", schemas.REVIEWS)
 
 
 def products(spark: SparkSession, root: str) -> DataFrame:
@@ -53,28 +33,15 @@ def products(spark: SparkSession, root: str) -> DataFrame:
 
 
 def review_lines(spark: SparkSession, root: str) -> DataFrame:
-    """Incoming landing batch files, one row per JSON line (spread for parsing)."""
-    return _read(spark, root, "review_lines", schemas.REVIEW_LINES, True)
+    """Incoming landing batch files, one row per JSON line."""
+    return _read(spark, root, "review_lines", schemas.REVIEW_LINES)
+
+
+def audit_log(spark: SparkSession, root: str) -> DataFrame:
+    """Audit rows that earlier loads wrote."""
+    return _read(spark, root, "audit_log", schemas.AUDIT)
 
 
 def update_requests(spark: SparkSession, root: str) -> DataFrame:
     """Queued edits to the stored reviews."""
     return _read(spark, root, "update_requests", schemas.UPDATE_REQUESTS)
-
-
-def read_json_reviews(spark: SparkSession, path: str, schema=None) -> DataFrame:
-    """Read line-delimited JSON review files.
-
-    With no ``schema`` the feed's declared layout is used, so there is no
-    inference pass; ``overall`` is read as text and cast later, which keeps
-    both quoted and bare numbers.  Malformed lines keep their text in
-    ``_corrupt_record``.
-    """
-    from pyspark.sql import types as T
-
-    if schema is None:
-        schema = T.StructType(list(schemas.REVIEWS.fields) + [T.StructField("_corrupt_record", T.StringType())])
-    return (spark.read.schema(schema)
-            .option("mode", "PERMISSIVE")
-            .option("columnNameOfCorruptRecord", "_corrupt_record")
-            .json(path))

@@ -95,22 +95,25 @@ def streaming_product_stats(spark: SparkSession, root: str) -> DataFrame:
 
 # Daily windows per category.
 
-def run_daily_window_stats(spark: SparkSession, source: DataFrame, out: str, watermark: str = "14 days",
-                           trigger=None) -> DataFrame:
+def run_daily_window_stats(spark: SparkSession, source: DataFrame, out: str, trigger=None) -> DataFrame:
     """Rows, ratings and mean per category and UTC day of ingestion, in tumbling windows.
 
-    The watermark bounds the window state: windows more than ``watermark``
-    behind the newest event time are finalised and dropped from state.
+    Every micro-batch writes the partial sums of the windows it touches, and
+    readers add them up.  No window stays in memory between batches, so state
+    is bounded without dropping anything: a row counts however late it comes.
     """
     r = cast_rating(F.col("overall")).cast("long")
-    agg = (source.withWatermark("ingested_at", watermark)
-           .groupBy("category", F.window("ingested_at", "1 day").alias("w"))
-           .agg(F.count(F.lit(1)).alias("reviews"), F.count(r).alias("ratings"), F.sum(r).alias("s"))
-           .select("category", F.col("w.start").alias("window_start"), "reviews", "ratings", "s"))
-    _run(agg, _batch_writer(f"{out}/windows"), f"{out}/checkpoint", trigger=trigger)
-    cur = latest_rows(spark, f"{out}/windows", ["category", "window_start"])
-    return cur.select("category", "window_start", "reviews", "ratings",
-                      half_up_ratio(F.col("s"), F.col("ratings")).alias("Average_ratings"))
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        (batch.groupBy("category", F.window("ingested_at", "1 day").start.alias("window_start"))
+         .agg(F.count(F.lit(1)).alias("reviews"), F.count(r).alias("ratings"), F.sum(r).alias("s"))
+         .write.mode("overwrite").parquet(f"{out}/windows/batch_id={batch_id}"))
+
+    _run(source, sink, f"{out}/checkpoint", mode="append", trigger=trigger)
+    parts = spark.read.parquet(f"{out}/windows").groupBy("category", "window_start")
+    return (parts.agg(F.sum("reviews").alias("reviews"), F.sum("ratings").alias("ratings"), F.sum("s").alias("s"))
+            .select("category", "window_start", "reviews", "ratings",
+                    half_up_ratio(F.col("s"), F.col("ratings")).alias("Average_ratings")))
 
 
 def streaming_daily_window_stats(spark: SparkSession, root: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["reviews", "products", "review_lines", "update_requests"]
+TABLES = ["reviews", "products", "review_lines", "update_requests", "audit_log"]
 
 
 def data_dir() -> Path:

@@ -1,5 +1,6 @@
 """Landing JSON lines: declared schema, quarantine of malformed lines."""
 
+from reviewflow.plans import jobs
 from reviewflow.sources import landing
 
 # Made-up landing lines for the test, including deliberately broken ones.
@@ -41,3 +42,35 @@ def test_malformed_lines_are_quarantined_with_position(spark):
 def test_category_from_path(spark):
     df = landing.merge_category_feeds(_lines(spark))
     assert {r["category"] for r in df.collect()} == {"beauty"}
+
+
+def test_white_space_trailing_text_and_odd_types(spark, tmp_path):
+    # Made-up lines: each pair is the line and what must be read from it, None for the quarantine.
+    cases = [
+        ('{"asin":"A","overall":5.10}\r', ("A", "5.10", None)),
+        ('\t {"asin":"A","overall":1e0}\t', ("A", "1e0", None)),
+        ('{"asin":"A","attrs":{"overall":3.0},"overall":4.50}', ("A", "4.50", None)),
+        ('{"asin":"A","overall":"4.6","verified":"true"}', ("A", "4.6", True)),
+        ('{"asin":"A","unixReviewTime":{"odd":1},"image":7,"style":"red","verified":true}', ("A", None, True)),
+        ('{"asin":"A"} {"asin":"B"}', None),
+        ('{"asin":"A"},{"asin":"B"}', None),
+        ('{"asin":"A"} junk }', None),
+        ('{"asin":"A"}] junk }', None),
+        ("{'asin':'A'}", None),
+        ("null", None),
+        (None, None),
+    ]
+    lines = spark.createDataFrame([("f", i, line, None) for i, (line, _) in enumerate(cases)],
+                                  "batch_file string, line_no long, line string, arrived_at timestamp")
+    good = jobs.scan_lines(lines, str(tmp_path / "quarantine"))
+    got = {r["line_no"]: (r["asin"], r["overall"], r["verified"]) for r in good.collect()}
+    assert got == {i: want for i, (_, want) in enumerate(cases) if want}
+    kept = {(r["batch_file"], r["line_no"]) for r in spark.read.parquet(str(tmp_path / "quarantine")).collect()}
+    assert kept == {("f", i) for i, (_, want) in enumerate(cases) if not want}
+
+
+def test_review_files_are_read_like_landing_lines(spark, tmp_path):
+    (tmp_path / "batch.json").write_text("\n".join(LINES), encoding="utf-8")
+    rows = landing.parse_lines(landing.read_json_lines(spark, str(tmp_path))).collect()
+    assert sorted(r["asin"] for r in rows) == ["A", "B", "café", "café"]
+    assert [r["style"]["size"] for r in rows if r["style"]] == [" Large"]

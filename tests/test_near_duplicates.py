@@ -1,54 +1,61 @@
-"""Near-duplicate texts against a brute-force Jaccard over all pairs."""
+"""Clusters of near-duplicate texts against a brute-force comparison of all pairs."""
 
 import random
+from itertools import combinations
 
 from reviewflow.operators import near_duplicates
+from reviewflow.operators.iterative import linked_groups
 
 
-def _grams(text):
-    w = text.split(" ")
-    return {tuple(w[i:i + 3]) for i in range(len(w) - 2)}
+def _alike(a, b):
+    if a == b:
+        return True
+    ga, gb = ({tuple(t.split()[i:i + 5]) for i in range(len(t.split()) - 4)} for t in (a, b))
+    return bool(ga and gb) and len(ga & gb) >= 0.8 * len(ga | gb)
 
 
-def _jaccard(a, b):
-    ga, gb = _grams(a), _grams(b)
-    return len(ga & gb) / len(ga | gb)
+def _clusters(nodes, linked):
+    groups = {n: {n} for n in nodes}
+    for a, b in linked:
+        if groups[a] is not groups[b]:
+            groups[a] |= groups[b]
+            for n in groups[b]:
+                groups[n] = groups[a]
+    return {frozenset(g) for g in groups.values() if len(g) > 1}
 
 
-def test_pairs_are_exact_and_planted_copies_are_found(spark):
-    # Made-up review texts: random word sequences, copies with the last word
-    # changed, copies with a middle word changed, an exact repeat, and short texts.
+def test_clusters_match_brute_force(spark):
+    # Made-up review texts: random words, copies with a changed last or middle word, exact and short copies.
     rnd = random.Random(7)
-    vocab = [f"w{i}" for i in range(400)]
-    base = [" ".join(rnd.choice(vocab) for _ in range(40)) for _ in range(30)]
-    rows, planted = [], set()
-    for i, t in enumerate(base):
-        rows.append((f"P{i:02d}", "R", 1, t))
-    for i in range(0, 30, 2):
-        edited = base[i].rsplit(" ", 1)[0] + " changed"
-        rows.append((f"Q{i:02d}", "R", 1, edited))
-        planted.add(frozenset((f"P{i:02d}", f"Q{i:02d}")))
+    base = [" ".join(f"w{rnd.randrange(400)}" for _ in range(40)) for _ in range(30)]
+    texts = {f"P{i}": t for i, t in enumerate(base)}
+    texts |= {f"Q{i}": base[i].rsplit(" ", 1)[0] + " changed" for i in range(0, 30, 2)}
+    texts |= {f"R{i}": "begun " + base[i] for i in range(0, 30, 4)}
     for i in range(1, 30, 4):
         w = base[i].split(" ")
         w[20] = "edited"
-        rows.append((f"M{i:02d}", "R", 1, " ".join(w)))
-    rows += [("X00", "R", 1, base[3]), ("S00", "R", 1, "too short"), ("S01", "R", 1, None)]
-    df = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
-
-    out = near_duplicates.near_duplicate_reviews(df, threshold=0.7).collect()
-    text = {a: t for a, _, _, t in rows}
-    got = set()
-    for r in out:
-        a, b = r["asin_a"], r["asin_b"]
-        assert a != b
-        assert abs(r["similarity"] - _jaccard(text[a], text[b])) < 1e-12
-        assert r["similarity"] >= 0.7
-        got.add(frozenset((a, b)))
-    assert len(got) == len(out)
-    assert planted <= got
-    # The exact repeat of P03 is the same document as P03, never a pair of its own.
-    assert not any("X00" in p for p in got)
-    assert not any("S00" in p or "S01" in p for p in got)
-    # Unrelated random texts are far below the threshold and never reported.
-    unrelated = {frozenset((f"P{i:02d}", f"P{j:02d}")) for i in range(30) for j in range(i + 1, 30)}
-    assert not (got & unrelated)
+        texts[f"M{i}"] = " ".join(w)
+    texts |= {"X": base[3], "S1": "too short", "S2": "too short", "S3": "quite short", "E1": "", "E2": "", "N": None}
+    rows = [(k, "R", 1, t) for k, t in texts.items()]
+    # A second delivery of one review is not a copy of it.
+    df = spark.createDataFrame(rows + [(k, "R", 1, t) for k, _, _, t in rows if k == "P5"],
+                               "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
+    got = {}
+    for r in near_duplicates.near_duplicate_reviews(df).collect():
+        got.setdefault((r["cluster_id"], r["cluster_reviews"]), []).append(r["asin"])
+    assert all(len(members) == size for (_, size), members in got.items())
+    named = {k: t for k, t in texts.items() if t}
+    want = _clusters(named, [(a, b) for a, b in combinations(named, 2) if _alike(named[a], named[b])])
+    assert {frozenset(m) for m in got.values()} == want
+
+
+def test_no_texts_give_no_clusters(spark):
+    df = spark.createDataFrame([("A", "R", 1, None)],
+                               "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
+    assert near_duplicates.near_duplicate_reviews(df).count() == 0
+
+
+def test_long_chains_form_one_group(spark):
+    links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
+    got = {r["node"]: r["group"] for r in linked_groups(links).collect()}
+    assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}

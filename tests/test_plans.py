@@ -29,19 +29,10 @@ def test_cleaning_and_validation_have_no_shuffle_or_python(spark, data_dir):
         assert python_node not in plan
 
 
-def test_spreading_only_applies_to_under_split_scans(spark, data_dir):
-    from reviewflow.sources import tables
-
-    df = tables.reviews(spark, str(data_dir / "sf0.01"))
-    wide = df.repartition(spark.sparkContext.defaultParallelism * 2)
-    assert tables.spread(wide) is wide
-    assert tables.spread(df).rdd.getNumPartitions() >= spark.sparkContext.defaultParallelism
-
-
 def test_reports_use_no_python_udfs(spark, data_dir):
     root = str(data_dir / "sf0.01")
     for name in ["product_reviewer_summary", "rating_histogram", "alert_report", "word_counts_by_rating",
-                 "copied_review_texts", "top_helpful_reviews", "running_product_mean", "json_review_scan"]:
+                 "copied_review_texts", "top_helpful_reviews", "running_product_mean", "merge_category_feeds"]:
         plan = _plan(getattr(reports, name)(spark, root))
         assert "EvalPython" not in plan, name
 

@@ -1,5 +1,10 @@
 """Streaming jobs resume from their checkpoints and end where the batch jobs end."""
 
+import os
+
+import pytest
+from pyspark.sql import functions as F
+
 from compare import same_multiset, spark_rows
 from reviewflow import schemas
 from reviewflow.operators import duplicates
@@ -10,8 +15,6 @@ from reviewflow.streaming import jobs as streams
 
 def _split_feed(spark, root, folder, parts=4):
     """Write the review feed as several files in arrival order, as a landing zone receives it."""
-    import os
-
     df = tables.reviews(spark, root)
     df.repartitionByRange(parts, "ingested_at").write.parquet(str(folder))
     files = sorted(p for p in folder.glob("*.parquet"))
@@ -50,11 +53,18 @@ def test_dedupe_keeps_earliest_version(spark, data_dir, tmp_path):
     assert ok, why
 
 
-def test_daily_windows_count_every_row(spark, data_dir, tmp_path):
+@pytest.mark.parametrize("newest_first", [False, True])
+def test_daily_windows_count_every_row(spark, data_dir, tmp_path, newest_first):
     root = str(data_dir / "sf0.01")
-    _split_feed(spark, root, tmp_path / "src")
+    files = _split_feed(spark, root, tmp_path / "src")
+    if newest_first:
+        for i, p in enumerate(reversed(files)):
+            os.utime(p, (1_700_000_000 + i * 60, 1_700_000_000 + i * 60))
     got = streams.run_daily_window_stats(spark, _stream_of(spark, tmp_path / "src"), str(tmp_path / "out"))
-    assert got.groupBy().sum("reviews").first()[0] == tables.reviews(spark, root).count()
+    day = F.date_trunc("day", "ingested_at")
+    want = tables.reviews(spark, root).groupBy("category", day.alias("window_start")).count()
+    ok, why = same_multiset(spark_rows(got.select("category", "window_start", "reviews")), spark_rows(want))
+    assert ok, why
 
 
 def test_anomaly_alerts_match_batch_findings(spark, data_dir, tmp_path):
