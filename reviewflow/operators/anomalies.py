@@ -45,12 +45,13 @@ def stddev_anomalies(stats: DataFrame, **kw) -> DataFrame:
 
 
 def findings(stats: DataFrame) -> DataFrame:
-    """Both rules' findings as ``(rule, asin, metric)`` rows, regardless of the gate."""
-    mean = mean_anomalies(stats).select(F.lit("mean").alias("rule"), "asin",
-                                        F.col("Average_ratings").alias("metric"))
-    sd = stddev_anomalies(stats).select(F.lit("stddev").alias("rule"), "asin",
-                                        F.col("standard_dev").alias("metric"))
-    return mean.unionByName(sd)
+    """Both rules' findings as ``(rule, asin, metric)`` rows, regardless of the gate; one pass over ``stats``."""
+    def finding(rule: str, hit: Column, metric: str) -> Column:
+        return F.when(hit, F.struct(F.lit(rule).alias("rule"), "asin", F.col(metric).alias("metric")))
+
+    both = F.array(finding("mean", mean_rule(F.col("Average_ratings")), "Average_ratings"),
+                   finding("stddev", stddev_rule(F.col("standard_dev")), "standard_dev"))
+    return stats.select(F.explode(F.array_compact(both)).alias("f")).select("f.rule", "f.asin", "f.metric")
 
 
 def alert_gate(stats: DataFrame, require: str = "all") -> DataFrame:

@@ -72,9 +72,15 @@ def review_etl_run(spark: SparkSession, root: str) -> DataFrame:
 
 
 def anomaly_alert_run(spark: SparkSession, root: str) -> DataFrame:
-    """The monitoring job; returns the alert table it wrote."""
+    """The monitoring job; returns the alert table it wrote.
+
+    The statistics are stored first, so rules, gate and message read a few
+    numbers per product and the reviews are scanned once.
+    """
+    out = work_dir(spark, "anomaly_alert_run")
     stats = summaries.product_rating_stats(summaries.with_rating(tables.reviews(spark, root)))
-    return run_monitoring(stats, work_dir(spark, "anomaly_alert_run"))
+    stats.write.parquet(f"{out}/product_stats")
+    return run_monitoring(spark.read.parquet(f"{out}/product_stats"), out)
 
 
 def bulk_review_load(spark: SparkSession, root: str) -> DataFrame:

@@ -156,30 +156,38 @@ def streaming_dedupe(spark: SparkSession, root: str) -> DataFrame:
 def run_anomaly_alerts(spark: SparkSession, source: DataFrame, out: str, trigger=None) -> DataFrame:
     """Keep both rules' current findings and raise an alert when the gate turns on.
 
-    Each batch updates the statistics of the products it touched, then
-    recomputes the gate over the current statistics of all products.  When the
-    gate goes from off to on, one alert message is appended to the outbox.
+    Each batch merges the products it touched into the statistics that the
+    batch before it left, then rewrites the findings.  Two folders take turns,
+    so a batch costs the same however long the stream has run, and a repeated
+    batch starts from the same statistics again.  When the gate goes from off
+    to on, the findings of that moment are kept under ``<out>/alerts`` and one
+    message naming them goes to the outbox.
     """
-    state = f"{out}/moments"
+    def turn(name: str, batch_id: int) -> str:
+        return f"{out}/{name}-{batch_id % 2}"
+
+    def kept(df: DataFrame, path: str) -> DataFrame:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
 
     def sink(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{state}/batch_id={batch_id}")
-        stats = _stats(latest_rows(spark, state, ["asin"]))
-        gate = anomalies.alert_gate(stats).withColumn("batch_id", F.lit(batch_id))
-        gate.write.mode("overwrite").parquet(f"{out}/gate/batch_id={batch_id}")
-        fired = spark.read.parquet(f"{out}/gate")
-        before = fired.filter(F.col("batch_id") < batch_id).orderBy(F.col("batch_id").desc()).first()
-        now = fired.filter(F.col("batch_id") == batch_id).first()
-        if now["fire"] and not (before is not None and before["fire"]):
-            msg = anomalies.alert_message(gate, f"{out}/findings").withColumn("batch_id", F.lit(batch_id))
-            msg.write.mode("overwrite").parquet(f"{out}/outbox/batch_id={batch_id}")
+        current = changed = kept(df, turn("changed", batch_id))
+        if batch_id > 0:
+            before = spark.read.parquet(turn("moments", batch_id - 1))
+            current = changed.unionByName(before.join(changed, before.asin.eqNullSafe(changed.asin), "left_anti"))
+        stats = _stats(kept(current, turn("moments", batch_id)))
+        gate = kept(anomalies.alert_gate(stats), f"{out}/gate/batch_id={batch_id}")
+        fire = gate.first()["fire"]
+        found = kept(anomalies.findings(stats).withColumn("fire", F.lit(fire)), turn("findings", batch_id))
+        fired_before = batch_id > 0 and spark.read.parquet(f"{out}/gate/batch_id={batch_id - 1}").first()["fire"]
+        if fire and not fired_before:
+            alert = f"{out}/alerts/batch_id={batch_id}"
+            found.drop("fire").write.mode("overwrite").parquet(alert)
+            anomalies.alert_message(gate, alert).write.mode("overwrite").parquet(f"{out}/outbox/batch_id={batch_id}")
 
     _run(_moments(source), sink, f"{out}/checkpoint", trigger=trigger)
-    stats = _stats(latest_rows(spark, state, ["asin"]))
-    fire = anomalies.alert_gate(stats).select("fire").scalar()
-    found = anomalies.findings(stats).withColumn("fire", fire)
-    found.write.mode("overwrite").parquet(f"{out}/findings")
-    return spark.read.parquet(f"{out}/findings")
+    last = spark.read.parquet(f"{out}/gate").agg(F.max("batch_id")).first()[0]
+    return spark.read.parquet(turn("findings", last))
 
 
 def streaming_anomaly_alerts(spark: SparkSession, root: str) -> DataFrame:

@@ -46,3 +46,16 @@ def test_catalog_join_meets_one_row_per_product(spark, data_dir):
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     # The review side is aggregated before the join.
     assert opt.index("Aggregate") > opt.index("Join")
+
+
+def _final_plan(df) -> str:
+    df.collect()
+    return _plan(df).split("== Initial Plan ==")[0]
+
+
+def test_monitoring_scans_the_reviews_once(spark, data_dir):
+    root = str(data_dir / "sf0.01")
+    # Findings and gate share one aggregate of the reviews.
+    assert "ReusedExchange [asin" in _final_plan(reports.alert_report(spark, root))
+    plan = _final_plan(reports.anomalies_with_catalog(spark, root))
+    assert sum("FileScan" in line and "overall" in line for line in plan.splitlines()) == 1
