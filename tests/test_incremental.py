@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from compare import same_multiset, spark_rows
-from reviewflow.plans import incremental, reports
+from reviewflow.plans import incremental, jobs, reports
 from reviewflow.sources import tables
 
 
@@ -50,7 +50,7 @@ def test_folded_statistics_do_not_depend_on_grouping(spark, data_dir, tmp_path):
     ok, why = same_multiset(spark_rows(incremental.current_stats(spark, a)),
                             spark_rows(incremental.current_stats(spark, b)))
     assert ok, why
-    parsed = reports.json_review_scan(spark, root).select("asin", "overall")
+    parsed = jobs.json_review_scan(spark, root).select("asin", "overall")
     both = reviews.select("asin", "overall").unionByName(parsed)
     direct = incremental.stats_from_moments(incremental.moments(both))
     ok, why = same_multiset(spark_rows(incremental.current_stats(spark, a)), spark_rows(direct))
