@@ -4,10 +4,11 @@
    copies, however short, are one text from here on.
 2. A text's features are its five-word shingles, hashed.  Texts that agree in
    all ``ROWS`` MinHash values of one of ``BANDS`` bands share a bucket.
-3. In each bucket every text is compared with the bucket's first one by exact
-   Jaccard similarity.  Those that are not alike form a smaller bucket, which
-   is treated the same way, until none are left.  No step emits all pairs of
-   a bucket, and none leaves a text uncompared.
+3. In each bucket one text is compared by exact Jaccard similarity with all
+   that are not in its cluster yet, and then leaves.  The others form a smaller
+   bucket, which is treated the same way, until all that is left is in one
+   cluster.  No step emits all pairs of a bucket, and no two texts of a bucket
+   end up in different clusters without having been compared.
 4. Linked texts form clusters, and every review gets its text's cluster.
 """
 
@@ -38,24 +39,33 @@ def _min_hashes(shingles: str, n: int) -> list[Column]:
 
 
 def _links(texts: DataFrame, threshold: float) -> DataFrame:
-    """Pairs ``(a, b)`` of texts whose shingle sets have Jaccard similarity >= ``threshold``."""
+    """Pairs ``(a, b)`` of texts with Jaccard similarity >= ``threshold``, enough to link each cluster."""
     mins = _min_hashes("shingles", BANDS * ROWS)
     bands = [F.xxhash64(F.lit(i), *mins[i * ROWS:(i + 1) * ROWS]) for i in range(BANDS)]
     members = texts.select("doc", F.explode(F.array(*bands)).alias("bucket")).checkpoint()
-    found = None
+    found = groups = None
     while True:
-        first = members.groupBy("bucket").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-        compared = members.join(first.drop("n"), "bucket").filter("doc <> a").withColumnRenamed("doc", "b").checkpoint()
-        if compared.isEmpty():
+        placed = members.withColumn("group", F.col("doc"))
+        if groups is not None:
+            placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+        clusters = placed.groupBy("bucket", "group").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n"))
+        # The smallest cluster goes first: a bucket is done once a single one is left.
+        order = F.struct("n", "a")
+        first = (clusters.groupBy("bucket").agg(F.min_by("a", order).alias("a"), F.min_by("group", order).alias("own"),
+                                                F.count(F.lit(1)).alias("clusters")).filter("clusters > 1"))
+        left = placed.join(first, "bucket").filter("doc <> a").withColumnRenamed("doc", "b").checkpoint()
+        if left.isEmpty():
             return members.sparkSession.createDataFrame([], "a long, b long") if found is None else found
-        sides = (compared.select("a", "b").distinct()
+        sides = (left.filter(F.col("group") != F.col("own")).select("a", "b").distinct()
                  .join(texts.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
                  .join(texts.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b"))
         common = F.size(F.array_intersect("x", "y"))
         alike = (sides.filter(common >= threshold * (F.size("x") + F.size("y") - common))
                  .select("a", "b").checkpoint())
-        found = alike if found is None else found.unionByName(alike)
-        members = compared.join(alike, ["a", "b"], "left_anti").select(F.col("b").alias("doc"), "bucket")
+        if not alike.isEmpty():
+            found = alike if found is None else found.unionByName(alike)
+            groups = linked_groups(found)
+        members = left.select(F.col("b").alias("doc"), "bucket")
 
 
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:

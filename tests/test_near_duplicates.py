@@ -49,6 +49,24 @@ def test_clusters_match_brute_force(spark):
     assert {frozenset(m) for m in got.values()} == want
 
 
+def test_texts_linked_only_through_another_share_a_cluster(spark):
+    # Made-up texts: the second is like the first and the third, which are not alike themselves.
+    rnd = random.Random(3)
+    words = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    rows = []
+    for i in range(300):
+        first = words(60)
+        second = first[:55] + words(5)
+        third = words(5) + second[5:]
+        a, b, c = (" ".join(t) for t in (first, second, third))
+        assert _alike(a, b) and _alike(b, c) and not _alike(a, c)
+        rows += [(f"{i}{k}", "R", 1, t) for k, t in zip("abc", (a, b, c))]
+    df = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
+    sizes = near_duplicates.near_duplicate_reviews(df).groupBy("cluster_id").count().collect()
+    # Two texts of a chain share no bucket in about one of 500 cases.
+    assert sum(r["count"] == 3 for r in sizes) >= 296
+
+
 def test_no_texts_give_no_clusters(spark):
     df = spark.createDataFrame([("A", "R", 1, None)],
                                "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
