@@ -24,6 +24,10 @@ ORDER = 5
 #: Sequences in a slice of the finished table.
 _SLICE = 2_000_000
 _PART = 1 << 20
+#: Share of bad documents that must be caught for each equal share of good ones lost.
+COST = 3
+#: One trusted document in so many is kept from the model, to choose the cutoff; steps in which log perplexity is counted.
+_HELD_OUT, _STEPS_EACH = 3, 200
 
 
 def _sequences(text: str | None) -> np.ndarray:
@@ -113,19 +117,42 @@ def _scored(docs: DataFrame, table: dict[str, tuple[np.ndarray, np.ndarray]]) ->
     return docs.select("doc_id", "lang", "text").mapInArrow(run, f"doc_id {kind}, lang string, total double, n bigint")
 
 
-def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0.999) -> DataFrame:
+def _cutoffs(labelled: DataFrame) -> DataFrame:
+    """``(lang, best)``: the perplexity above which most bad documents are caught for the good ones lost.
+
+    ``labelled`` has ``lang, good, perplexity``.  The share of bad documents
+    caught, less ``COST`` times the share of good ones lost, is greatest there.
+    Languages without documents of both kinds get no row.
+    """
+    step = F.ceil(F.log("perplexity") * _STEPS_EACH).alias("step")
+    tally = (labelled.where("perplexity IS NOT NULL").groupBy("lang", step)
+             .agg(F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")))
+    share = lambda kind: f"1 - sum({kind}) OVER (PARTITION BY lang ORDER BY step) / nullif(sum({kind}) OVER (PARTITION BY lang), 0)"
+    gains = tally.select("lang", "step", F.expr(f"{share('bad')} - {COST} * ({share('good')})").alias("gain"),
+                         F.expr("least(sum(good) OVER (PARTITION BY lang), sum(bad) OVER (PARTITION BY lang))").alias("fewest"))
+    best = gains.where("fewest > 0").groupBy("lang").agg(F.max_by("step", F.struct("gain", "step")).alias("step"))
+    return best.select("lang", F.exp(F.col("step") / _STEPS_EACH).alias("best"))
+
+
+def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, bad: DataFrame | None = None,
+                        quantile: float = 0.999) -> DataFrame:
     """``(doc_id, lang, n_sequences, perplexity, kept)``, one row for each id of ``docs(doc_id, lang, text)``.
 
-    ``trusted`` holds the ids of the documents to learn from.  A document is
-    kept if its perplexity is at most that quantile of its language's trusted
-    documents.  Texts of fewer than ``ORDER`` bytes have no perplexity and are
+    ``trusted`` holds the ids of the documents to learn from, ``bad`` those of
+    documents to catch; an id in both is bad.  Some trusted documents are kept
+    from the model and choose, with the bad ones, the highest perplexity that
+    is kept in each language.  In a language without known bad documents, that
+    is the given quantile of the trusted ones.  Texts of fewer than ``ORDER`` bytes have no perplexity and are
     kept, as are all documents of a language without trusted ones.  A null
     language is one of its own; rows that share an id are judged as one.
     """
     texts = docs.select("doc_id", F.coalesce(F.col("lang").cast("string"), F.lit("")).alias("lang"), "text")
-    known = trusted.select("doc_id").distinct().withColumn("good", F.lit(True))
+    known, learnt = trusted.select("doc_id").distinct().withColumn("good", F.lit(True)), F.lit(True)
+    if bad is not None:
+        known = known.union(bad.select("doc_id", F.lit(False))).groupBy("doc_id").agg(F.min("good").alias("good"))
+        learnt = F.col("good") & (F.pmod(F.xxhash64("doc_id"), F.lit(_HELD_OUT)) > 0)
     # A hash join never sorts the texts, and moves them the same way whatever the number of trusted documents.
-    marked = texts.join(known.hint("shuffle_hash"), "doc_id", "left").select("lang", F.coalesce("good", F.lit(False)).alias("good"), "text")
+    marked = texts.join(known.where(learnt).hint("shuffle_hash"), "doc_id", "left").select("lang", F.coalesce("good", F.lit(False)).alias("good"), "text")
     counts = marked.mapInArrow(_counted, "lang string, gram bigint, n bigint").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
     table = sequence_probabilities(stored(counts, "perplexity"))
     slices = -(-table.count() // _SLICE)
@@ -145,7 +172,12 @@ def judge_by_perplexity(docs: DataFrame, trusted: DataFrame, quantile: float = 0
     scores = stored(total.groupBy("doc_id", "lang").agg(F.sum("total").alias("total"), F.sum("n").alias("n_sequences"))
                     .withColumn("perplexity", F.when(F.col("n_sequences") > 0, F.exp(-F.col("total") / F.col("n_sequences")))),
                     "perplexity")
-    limits = scores.join(known, "doc_id").groupBy("lang").agg(F.percentile_approx("perplexity", quantile, 100000).alias("most"))
+    labelled = scores.join(known, "doc_id").withColumn("learnt", learnt)
+    limits = (labelled.where("good").groupBy("lang")
+              .agg(F.percentile_approx("perplexity", quantile, 100000).alias("most"), F.max("learnt").alias("learnt")).where("learnt"))
+    if bad is not None:
+        limits = limits.join(_cutoffs(labelled.where(~F.col("learnt"))), "lang", "left").withColumn("most", F.coalesce("best", "most"))
+    limits = limits.select("lang", "most")
     return scores.join(limits, "lang", "left").select(
         "doc_id", "lang", "n_sequences", "perplexity",
         F.coalesce(F.col("perplexity") <= F.col("most"), F.lit(True)).alias("kept"))

@@ -94,8 +94,9 @@ def varied_tokens(spark: SparkSession, root: str) -> DataFrame:
 
 def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
     """Per document, its perplexity under a model of documents labelled good and not toxic, and whether it is kept."""
-    trusted = _table(spark, root, "labels").where("quality = 1 AND toxic = 0")
-    return perplexity.judge_by_perplexity(_table(spark, root, "documents"), trusted)
+    labels = _table(spark, root, "labels")
+    return perplexity.judge_by_perplexity(_table(spark, root, "documents"), labels.where("quality = 1 AND toxic = 0"),
+                                          labels.where("quality = 0 OR toxic = 1"))
 
 
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
