@@ -1,9 +1,10 @@
 """SentencePiece encoding with merge dropout, for varied but lossless segmentations.
 
 Merges are taken from an agenda, best first, as in plain encoding.  But each
-candidate may be skipped, which a hash of the seed, the merge and its place
-decides: the same seed gives the same tokens on any machine, another seed gives
-others.  Decoding restores every text exactly.
+candidate may be skipped.  Random numbers that follow from the seed, the
+document's id and the word's place in the text decide that, so every occurrence
+of a word is split anew, yet the same seed gives the same tokens on any machine.
+Decoding restores every text exactly.
 """
 
 from __future__ import annotations
@@ -25,7 +26,10 @@ from reviewflow.llm.vocabulary import kept
 _SPACE = "▁"
 #: Distinct words remembered at most.
 _REMEMBERED = 300_000
-
+#: Longest word whose draws always fit into 64 bits, as each character takes three at most.
+_DRAWN = 20
+#: Binary digits to which the chance of a skip is rounded.
+_PRECISION = 24
 
 #: Longest word whose agenda is a plain list, which is faster than a heap there and gives the same result.
 _SHORT = 64
@@ -33,17 +37,17 @@ _NONE = float("inf")
 _RUNS = regex.compile(r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+").findall
 
 
-def _merged_short(word: str, cost: dict[str, float], skipped: Callable[[int, int], bool]) -> list[str]:
-    parts, place = list(word), list(range(len(word)))
+def _merged_short(word: str, cost: dict[str, float], skipped: Callable[[], bool]) -> list[str]:
+    parts = list(word)
     agenda = [cost.get(word[i:i + 2], _NONE) for i in range(len(word) - 1)]
     while agenda and (least := min(agenda)) != _NONE:
         i = agenda.index(least)
         merged = parts[i] + parts[i + 1]
-        if skipped(place[i], len(merged)):
+        if skipped():
             agenda[i] = _NONE
             continue
         parts[i] = merged
-        del parts[i + 1], place[i + 1], agenda[i]
+        del parts[i + 1], agenda[i]
         if i < len(agenda):
             agenda[i] = cost.get(merged + parts[i + 1], _NONE)
         if i:
@@ -51,7 +55,7 @@ def _merged_short(word: str, cost: dict[str, float], skipped: Callable[[int, int
     return parts
 
 
-def _merged_long(word: str, cost: dict[str, float], skipped: Callable[[int, int], bool]) -> list[str]:
+def _merged_long(word: str, cost: dict[str, float], skipped: Callable[[], bool]) -> list[str]:
     parts: list[str | None] = list(word)
     size = len(parts)
     after, before = list(range(1, size + 1)), list(range(-1, size - 1))
@@ -60,7 +64,7 @@ def _merged_long(word: str, cost: dict[str, float], skipped: Callable[[int, int]
     while agenda:
         _, i, merged = heappop(agenda)
         j = after[i]
-        if parts[i] is None or j >= size or parts[i] + parts[j] != merged or skipped(i, len(merged)):
+        if parts[i] is None or j >= size or parts[i] + parts[j] != merged or skipped():
             continue
         parts[i], parts[j], after[i] = merged, None, after[j]
         if after[i] < size:
@@ -89,14 +93,8 @@ class Pieces:
         self.text = {i: piece.replace(_SPACE, " ").encode() for piece, i in self.ids.items()}
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
 
-    def split(self, word: str, dropout: float, seed: int) -> list[int]:
-        """Ids of ``word``, whose spaces are already marked."""
-        limit = int(dropout * 2**32)
-        key = xxhash.xxh64_intdigest(word, seed) if limit else 0
-
-        def skipped(place: int, length: int) -> bool:
-            return ((key ^ (place * 1_000_003 + length)) * 0x9E3779B97F4A7C15 >> 32) & 0xFFFFFFFF < limit
-
+    def split(self, word: str, skipped: Callable[[], bool]) -> list[int]:
+        """Ids of ``word``, whose spaces are already marked; ``skipped`` is asked before each merge."""
         parts = (_merged_short if len(word) <= _SHORT else _merged_long)(word, self.cost, skipped)
         found = []
         for part in parts:
@@ -109,54 +107,116 @@ class Pieces:
         return b"".join(map(self.text.__getitem__, ids))[1:].decode()
 
 
-def dropout_encoder(pieces: Pieces, dropout: float, seed: int) -> Callable[[str], np.ndarray]:
-    """Text to 32-bit ids; merges never join a space to what stands before it, so words are encoded one by one."""
-    known: dict[str, bytes] = {}
-    runs: dict[str, list[int]] = {}
+def _drawn(key: list[int], count: int, dropout: float) -> np.ndarray:
+    """``count`` numbers of 64 bits, each bit set with chance ``dropout``."""
+    chance = round(dropout * 2**_PRECISION)
+    if chance >> _PRECISION:
+        return np.full(count, 2**64 - 1, np.uint64)
+    found = np.zeros(count, np.uint64)
+    if not chance:
+        return found
+    lowest = (chance & -chance).bit_length() - 1
+    draw = np.random.PCG64(key).random_raw
+    # Each binary digit of the chance, last first, halves what it is so far and adds a half if set.
+    for i in range(lowest, _PRECISION):
+        found = found | draw(count) if chance >> i & 1 else found & draw(count)
+    return found
+
+
+def dropout_encoder(pieces: Pieces, dropout: float) -> Callable[[str, int], np.ndarray]:
+    """Text and the key of its draws to 32-bit ids.
+
+    Merges never join a space to what stands before it, so words are encoded
+    one by one, each with draws of its own.  Only the outcome of given draws is
+    remembered, so that what is remembered never changes a result.
+    """
+    known: dict[str, tuple[int, bytes, list[str | bytes]]] = {}
+    runs: dict[tuple[str, int], tuple[int, bytes]] = {}
+    mark = array("i", [pieces.bytes[b] for b in _SPACE.encode()]).tobytes()
 
-    def run(part: str) -> list[int]:
-        if part not in runs:
+    def run(part: str, skips: int) -> tuple[int, bytes]:
+        """How many draws ``part`` takes if only those in ``skips`` skip a merge, and its ids."""
+        if (found := runs.get((part, skips))) is None:
             if len(runs) >= _REMEMBERED:
                 runs.clear()
-            runs[part] = pieces.split(part, dropout, seed)
-        return runs[part]
+            taken = 0
 
-    def one(word: str) -> bytes:
+            def skipped() -> bool:
+                nonlocal taken
+                taken += 1
+                return bool(skips >> taken - 1 & 1)
+
+            ids = array("i", pieces.split(part, skipped)).tobytes()
+            found = runs[part, skips] = taken, ids
+        return found
+
+    def parted(word: str) -> tuple[int, bytes, list[str | bytes]]:
+        """The draws that a plain encoding of ``word`` takes, as bits, its ids, and the parts to encode by themselves."""
         # A mark that the text itself holds is spelled in bytes, or it would come back as a space.
-        first, *others = word.split(_SPACE)
-        ids: list[int] = []
-        for lead, part in [(_SPACE, first), *(("", part) for part in others)]:
-            if not lead:
-                ids += [pieces.bytes[b] for b in _SPACE.encode()]
+        parts: list[str | bytes] = []
+        for i, part in enumerate(word.split(_SPACE)):
             head, *rest = (_RUNS(part) if pieces.apart else [part] if part else []) or [""]
-            for piece in filter(None, [lead + head, *rest]):
-                ids += run(piece)
-        return array("i", ids).tobytes()
-
-    def encode(text: str) -> np.ndarray:
+            parts += [mark, head, *rest] if i else [_SPACE + head, *rest]
+        parts = [part for part in parts if part]
+        if len(word) > _DRAWN:
+            return -1, b"", parts
+        plain = [(0, part) if isinstance(part, bytes) else run(part, 0) for part in parts]
+        return (1 << sum(n for n, _ in plain)) - 1, b"".join(ids for _, ids in plain), parts
+
+    def varied(parts: list[str | bytes], draws: int) -> bytes:
+        found = []
+        for part in parts:
+            if isinstance(part, str):
+                skips = 0
+                while True:
+                    taken, ids = run(part, skips)
+                    # Draws up to the next skip are as before; from there on the merges take another way.
+                    more = draws & (1 << taken) - 1 & ~skips
+                    if not more:
+                        break
+                    skips |= more & -more
+                draws >>= taken
+                part = ids
+            found.append(part)
+        return b"".join(found)
+
+    def fresh(parts: list[str | bytes], key: list[int]) -> bytes:
+        """Ids of parts that may take more draws than one number holds."""
+        size = 3 * sum(len(part) for part in parts)
+        draws = np.unpackbits(_drawn(key, size // 64 + 1, dropout).astype("<u8").view(np.uint8), bitorder="little")
+        skipped = iter(draws.tolist()).__next__
+        return b"".join([part if isinstance(part, bytes) else array("i", pieces.split(part, skipped)).tobytes() for part in parts])
+
+    def encode(text: str, key: int) -> np.ndarray:
         if not text:
             return np.zeros(0, np.int32)
         if "  " in text or text[0] == " " or text[-1] == " ":  # spaces in a row may form one piece
-            parts = [pieces.split(p.replace(" ", _SPACE), dropout, seed) if p else [] for p in (" " + text).split(_SPACE)]
-            mark = [pieces.bytes[b] for b in _SPACE.encode()]
-            return np.array(parts[0] + [i for p in parts[1:] for i in mark + p], np.int32)
+            first, *others = (" " + text).split(_SPACE)
+            parts = [first, *[x for part in others for x in (mark, part)]]
+            return np.frombuffer(fresh([p.replace(" ", _SPACE) if isinstance(p, str) else p for p in parts if p], [key]), np.int32)
         words = text.split(" ")
+        if len(known) >= _REMEMBERED:
+            known.clear()
         for word in set(words).difference(known):
-            if len(known) >= _REMEMBERED:
-                known.clear()
-            known[word] = one(word)
-        return np.frombuffer(b"".join([known[w] if w in known else one(w) for w in words]), np.int32)
+            known[word] = parted(word)
+        found = []
+        for word, draws in zip(words, _drawn([key], len(words), dropout).tolist()):
+            plain, ids, parts = known[word]
+            if plain < 0:
+                ids = fresh(parts, [key, len(found) + 1])
+            elif draws & plain:
+                ids = varied(parts, draws)
+            found.append(ids)
+        return np.frombuffer(b"".join(found), np.int32)
 
     return encode
 
 
-def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0,
-                        draws: int = 2) -> DataFrame:
+def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1, seed: int = 0) -> DataFrame:
     """``(doc_id, ids, restored)``, one row for each row of ``docs(doc_id, text)``.
 
-    A word's segmentation depends on ``seed`` and on which of ``draws`` groups
-    its document belongs to, so the same word varies between documents and
-    between seeds.  ``restored`` tells that decoding gave the text back.  Null
+    Each occurrence of a word is split by draws of its own, which depend on
+    ``seed``, ``doc_id`` and the word's place.  ``restored`` tells that decoding gave the text back.  Null
     and empty texts have no ids.  ``model_file`` is read on the driver;
     executors get a copy.
     """
@@ -166,14 +226,12 @@ def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pieces = kept("pieces", lambda: Pieces(SparkFiles.get(name)))
-        encoders = [kept(f"dropout_{dropout}_{seed}_{i}".replace(".", "_").replace("-", "_"),
-                         lambda i=i: dropout_encoder(pieces, dropout, seed * draws + i)) for i in range(draws)]
+        encode = kept(f"dropout_{dropout}".replace(".", "_").replace("-", "_"), lambda: dropout_encoder(pieces, dropout))
         for batch in batches:
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                found = [encoders[xxhash.xxh64_intdigest(str(i), seed) % draws](t)
-                         for i, t in zip(part.column(0).to_pylist(), texts)]
+                found = [encode(t, xxhash.xxh64_intdigest(str(i), seed)) for i, t in zip(part.column(0).to_pylist(), texts)]
                 ends = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
                 same = [(pieces.decode(x.tolist()) if len(x) else "") == t for x, t in zip(found, texts)]
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
