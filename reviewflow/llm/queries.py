@@ -23,6 +23,7 @@ from reviewflow.llm import (
     secret_scan,
     simhash,
     token_files,
+    toxicity,
     url_templates,
 )
 from reviewflow.session import work_dir
@@ -102,3 +103,11 @@ def document_perplexity(spark: SparkSession, root: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, root: str) -> DataFrame:
     """For every twentieth vector, its 20 nearest others by inner product."""
     return curve_search.nearest(_table(spark, root, "embeddings"), every=20, k=20)
+
+
+def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
+    """Per document, how likely it is toxic; every fifth or so, by a checksum of its id, has no part in the training."""
+    docs, checksum = _table(spark, root, "documents"), F.crc32(F.col("doc_id").cast("string")) % 5
+    model = toxicity.learn(docs, _table(spark, root, "labels").where(checksum != 0))
+    return toxicity.score_toxicity(docs, model).select("doc_id", (checksum == 0).alias("held_out"), "score",
+                                                       (F.col("score") >= 0.5).cast("int").alias("predicted"))
