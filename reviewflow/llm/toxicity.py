@@ -69,6 +69,7 @@ def learn(docs: DataFrame, labels: DataFrame, examples: int = 4000, steps: int =
     the logistic model.  Both samples go by a hash of the id.  No more than these
     bounded samples reaches the driver.
     """
+    docs = docs.select("doc_id", "text")
     marked = labels.where("toxic IN (0, 1)").select("doc_id", "toxic", F.xxhash64("doc_id").alias("h"))
     drawn = lambda rows, n: rows.orderBy("h", "doc_id").limit(n)
     half = examples // 2
