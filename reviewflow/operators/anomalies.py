@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reviewflow.operators.ranking import numbered
+
 # Alert wording: the subject and one heading per rule, as the alert carries them.
 SUBJECT = "Data Quality Alert - Anomaly Detected"
 MEAN_HEADING = "Average ratings anomali detetcted in following items :"
@@ -93,16 +95,15 @@ def alert_report(stats: DataFrame, require: str = "all") -> DataFrame:
     return render(findings(stats)).filter(fire)
 
 
-def alert_message(gate: DataFrame, alert_table: str) -> DataFrame:
-    """The alert as one message row when the gate fires, else no row.
+def alert_message(stats: DataFrame, require: str = "all") -> DataFrame:
+    """The parts ``(part, subject, text)`` of one message when the gate fires, else no rows.
 
-    The findings themselves can number in the millions, so the message does
-    not carry them: it states the subject, each rule's heading with its count,
-    and where the alert table with every finding was written.
+    Joined in order of ``part``, the texts are the message's body: a heading
+    and every product with an unusual deviation, by ``asin``, a missing one
+    last.  Findings can number in the millions, so the body stays a table.
     """
-    body = F.concat(
-        F.lit(MEAN_HEADING + " "), F.col("n_mean").cast("string"), F.lit(" products\n"),
-        F.lit(STDDEV_HEADING + " "), F.col("n_stddev").cast("string"), F.lit(" products\n"),
-        F.lit("Findings: "), F.lit(alert_table), F.lit("\n"))
-    return gate.filter("fire").select(F.lit(SUBJECT).alias("subject"), body.alias("body"),
-                                      "n_mean", "n_stddev")
+    report = alert_report(stats, require)
+    found = numbered(report.where("rule = 'stddev'").select("asin", "subject", "text"), F.asc_nulls_last("asin"), name="part")
+    heading = alert_gate(stats, require).where("fire").select(
+        F.lit(0).cast("long").alias("part"), F.lit(SUBJECT).alias("subject"), F.lit(f"{STDDEV_HEADING} \n\n").alias("text"))
+    return heading.unionByName(found.select("part", "subject", "text"))

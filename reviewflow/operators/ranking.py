@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.ratings import parse_votes
+from reviewflow.plans.storage import stored
 
 
 def top_helpful_reviews(reviews: DataFrame, k: int = 3) -> DataFrame:
@@ -36,3 +37,18 @@ def running_product_mean(rated: DataFrame, rating: str = "rating") -> DataFrame:
                        F.sum("n").over(w).alias("n"), F.sum("s").over(w).alias("s"))
     return cum.select("asin", "unixReviewTime", F.col("reviews_to_date").cast("long"),
                       F.when(F.col("n") > 0, F.col("s") / F.col("n")).alias("mean_to_date"))
+
+
+def numbered(df: DataFrame, *order, name: str = "number") -> DataFrame:
+    """``df`` with the place of each row in ``order``, from 1 and without gaps.
+
+    Rows are sorted over all partitions and written; only the number of rows
+    in each partition, not the rows, is then summed up in one place.
+    """
+    placed = stored(df.orderBy(*order).withColumn("_id", F.monotonically_increasing_id()), "numbered")
+    part = F.shiftright("_id", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("_n"))
+    before = F.sum("_n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1))
+    sizes = sizes.select("_part", F.coalesce(before, F.lit(0)).alias("_before"))
+    within = F.col("_id") - F.shiftleft(F.col("_part"), 33)
+    return placed.withColumn("_part", part).join(sizes, "_part").withColumn(name, F.col("_before") + within + 1).drop("_id", "_part", "_before")

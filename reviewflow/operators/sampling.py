@@ -15,17 +15,23 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def stratified_sample(df: DataFrame, key: str = "asin", fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Exactly ``ceil(fraction * n)`` uniformly chosen rows of every ``key`` group."""
+def stratified_sample(df: DataFrame, key: str = "asin", fraction: float = 0.01, seed: int = 17, spare: float = 5) -> DataFrame:
+    """Exactly ``ceil(fraction * n)`` uniformly chosen rows of every ``key`` group.
+
+    ``spare`` is by how many standard deviations candidates are to outnumber
+    the sample; it changes the work, not the result.
+    """
     cols = df.columns
     keyed = df.withColumn("_u", F.rand(seed))
     sizes = df.groupBy(key).agg(F.count(F.lit(1)).alias("_n")) \
         .withColumn("_k", F.ceil(F.col("_n") * F.lit(fraction)).cast("long")) \
-        .withColumn("_t", F.least(F.lit(1.0), (F.col("_k") + F.sqrt(F.col("_k")) * 5 + 10) / F.col("_n")))
+        .withColumn("_t", F.least(F.lit(1.0), (F.col("_k") + F.sqrt(F.col("_k")) * spare + 2 * spare) / F.col("_n")))
     j = keyed.join(sizes, keyed[key].eqNullSafe(sizes[key]), "inner").drop(sizes[key])
     cand = j.filter(F.col("_u") <= F.col("_t"))
-    short = (cand.groupBy(key).agg(F.count(F.lit(1)).alias("_c"), F.first("_k").alias("_k"))
-             .filter(F.col("_c") < F.col("_k")).select(F.col(key).alias("_short")))
+    # Counted from the sizes, so that a product without any candidate is redone too.
+    found = cand.groupBy(F.col(key).alias("_found")).agg(F.count(F.lit(1)).alias("_c"))
+    short = (sizes.join(found, sizes[key].eqNullSafe(found["_found"]), "left")
+             .filter(F.coalesce("_c", F.lit(0)) < F.col("_k")).select(F.col(key).alias("_short")))
     redo = j.join(short, j[key].eqNullSafe(short["_short"]), "left_semi")
     kept = cand.join(short, cand[key].eqNullSafe(short["_short"]), "left_anti")
     pool = kept.unionByName(redo)

@@ -10,6 +10,8 @@ fixed-size 5 x FEATURES table whatever the data size.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF, RegexTokenizer
 from pyspark.ml.functions import vector_to_array
@@ -127,3 +129,38 @@ def rating_text_mismatch(rated: DataFrame, gap: float = 2.5, folds: int = 2) ->
                     "text_score",
                     F.when(d > 0, F.lit("text more positive")).otherwise(F.lit("text more negative"))
                     .alias("direction")))
+
+
+def _sentiment(prob: Column, priors: list[float]) -> Column:
+    """Weight of the high stars less that of the low ones, as if all stars were equally common: -1 to 1."""
+    p = vector_to_array(prob)
+    return F.aggregate(F.arrays_zip(p.alias("p"), F.array(*[F.lit(1 / x) for x in priors]).alias("w")),
+                       F.struct(F.lit(0.0).alias("all"), F.lit(0.0).alias("lean"), F.lit(0).alias("k")),
+                       lambda acc, x: F.struct((acc["all"] + x["p"] * x["w"]).alias("all"),
+                                               (acc["lean"] + F.signum(acc["k"] - 2) * x["p"] * x["w"]).alias("lean"), (acc["k"] + 1).alias("k")),
+                       lambda acc: acc["lean"] / acc["all"])
+
+
+def summary_text_agreement(rated: DataFrame, sure: float = 0.5, folds: int = 2, smoothing: float = 0.01) -> DataFrame:
+    """Sentiment of every review's text and summary, from -1 to 1, and whether they clearly disagree.
+
+    A text is scored by a model of the reviews whose text falls into another
+    fold, and folds go by the cleaned text alone: equal texts get equal scores
+    whatever their stars, as text or as summary.  Little smoothing keeps words
+    that no star has seen from counting for the stars with few reviews.
+    Reviews without text or summary have no row.
+    """
+    fold = lambda c: F.pmod(F.xxhash64(c), F.lit(folds))
+    known = featurize(labelled(rated)).withColumn("fold", fold("text"))
+    models = [fit(known.where(F.col("fold") != k), smoothing) for k in range(folds)]
+    rows = (rated.where(has_kept_char("reviewText") & has_kept_char("summary"))
+            .select("asin", "reviewerID", "unixReviewTime", strip_text("reviewText").alias("body"), strip_text("summary").alias("head")))
+    for name in ("body", "head"):
+        rows = featurize(rows.withColumnRenamed(name, "text"))
+        for k, model in enumerate(models):
+            rows = score(model, rows, f"_p{k}")
+        lean = [F.when(fold("text") == k, _sentiment(F.col(f"_p{k}"), [math.exp(x) for x in m.pi])) for k, m in enumerate(models)]
+        rows = rows.withColumn(f"{name}_lean", F.coalesce(*lean)).drop("text", "tf", *[f"_p{k}" for k in range(folds)])
+    low, high = F.least("body_lean", "head_lean"), F.greatest("body_lean", "head_lean")
+    return rows.select("asin", "reviewerID", "unixReviewTime", F.col("body_lean").alias("text_sentiment"), F.col("head_lean").alias("summary_sentiment"),
+                       ((high >= sure) & (low <= -sure)).alias("disagree"))

@@ -10,11 +10,12 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from reviewflow import schemas
 from reviewflow.operators import anomalies, cleaning, duplicates, summaries, validation
 from reviewflow.plans import incremental, loading, store_ops
-from reviewflow.plans.storage import VersionedTable, append, read_if_present
+from reviewflow.plans.storage import VersionedTable, append, read_if_present, stored
 from reviewflow.session import work_dir
 from reviewflow.sources import landing, tables
 
@@ -23,14 +24,12 @@ def run_monitoring(stats: DataFrame, out: str, require: str = "all") -> DataFram
     """Rules, gate and alert table over product statistics; one message if the gate fires.
 
     The alert table is rewritten on every run (empty when the gate does not
-    fire); the message is appended to ``<out>/outbox``.
+    fire); the message's parts are appended to ``<out>/outbox``.
     """
     spark = stats.sparkSession
     alerts_path = f"{out}/alerts"
     anomalies.alert_report(stats, require).write.mode("overwrite").parquet(alerts_path)
-    gate = anomalies.alert_gate(stats, require)
-    append(anomalies.alert_message(gate, alerts_path).withColumn("sent_at", F.current_timestamp()),
-           f"{out}/outbox")
+    append(anomalies.alert_message(stats, require).withColumn("sent_at", F.current_timestamp()), f"{out}/outbox")
     return spark.read.parquet(alerts_path)
 
 
@@ -148,10 +147,44 @@ def upsert_review_batch(spark: SparkSession, root: str) -> DataFrame:
     """Merge all parsed landing lines into the de-duplicated store; new version."""
     store = VersionedTable(spark, work_dir(spark, "upsert_review_batch"))
     store.commit(duplicates.latest_per_key(tables.reviews(spark, root)))
-    incoming = landing.parse_lines(tables.review_lines(spark, root), keep=("arrived_at",)) \
-        .withColumn("category", landing.feed_category("batch_file")) \
-        .withColumn("ingested_at", F.col("arrived_at"))
-    _, path = store.commit(store_ops.upsert(store.read(), incoming))
+    _, path = store.commit(store_ops.upsert(store.read(), _incoming(spark, root)))
+    return spark.read.parquet(path)
+
+
+def update_nested_fields(spark: SparkSession, root: str) -> DataFrame:
+    """Store the cleaned feed, correct sizes and formats inside the variants, and hide the reviews that show one image.
+
+    A stray space before '50 ml' goes, a missing format becomes 'unknown', and
+    reviews with the first image URL in order get the flag 'hidden'.
+    """
+    store = VersionedTable(spark, work_dir(spark, "update_nested_fields"))
+    store.commit(cleaning.clean_reviews(tables.reviews(spark, root)))
+    now = store.read()
+    first_image = now.agg(F.min(F.array_min("image"))).first()[0]
+    now = store_ops.update_where(now, "style.size", " 50 ml", "style.size", "50 ml")
+    now = store_ops.update_where(now, "style.format", None, "style.format", "unknown")
+    flag = {"moderation_flag": T.StringType()}
+    now = (now.withColumn("moderation_flag", F.lit(None).cast("string")) if first_image is None
+           else store_ops.update_where(now, "image", first_image, "moderation_flag", "hidden", flag))
+    _, path = store.commit(now)
+    return spark.read.parquet(path)
+
+
+def alert_message(spark: SparkSession, root: str) -> DataFrame:
+    """The message that monitoring sends, in parts, with every deviation finding."""
+    return anomalies.alert_message(stored(summaries.product_rating_stats(summaries.with_rating(tables.reviews(spark, root))), "product-stats"))
+
+
+def _incoming(spark: SparkSession, root: str) -> DataFrame:
+    """The parsed landing lines, ingested when their file arrived."""
+    return (landing.parse_lines(tables.review_lines(spark, root), keep=("arrived_at",))
+            .withColumn("category", landing.feed_category("batch_file")).withColumn("ingested_at", F.col("arrived_at")))
+
+
+def review_version_history(spark: SparkSession, root: str) -> DataFrame:
+    """Write and return every version of each review, stored or landed, with its period."""
+    path = f"{work_dir(spark, 'review_version_history')}/history"
+    store_ops.version_history(tables.reviews(spark, root), _incoming(spark, root)).write.parquet(path)
     return spark.read.parquet(path)
 
 

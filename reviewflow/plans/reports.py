@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.operators import anomalies, approx, catalog, cleaning, duplicates, iterative
-from reviewflow.operators import profile, ranking, sampling, summaries, trends, validation
+from reviewflow.operators import overlap, profile, ranking, sampling, summaries, trends, validation
 from reviewflow.sources import landing, tables
 
 
@@ -279,8 +279,30 @@ def load_reconciliation(spark: SparkSession, root: str) -> DataFrame:
                  F.count_if(F.col("_ok") & ~F.col("status")).alias("rejected")))
 
 
+def landing_field_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Every field and value type in the landing JSON of each category."""
+    return landing.field_profile(tables.review_lines(spark, root))
+
+
 # Models and similarity.
 
+def similar_products(spark: SparkSession, root: str) -> DataFrame:
+    """For each product, the ten whose reviewers overlap most with its own."""
+    return overlap.similar_products(tables.reviews(spark, root))
+
+
+def coordinated_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of reviewers who met on two products or more within 30 days."""
+    return overlap.coordinated_reviewers(tables.reviews(spark, root))
+
+
+def summary_text_agreement(spark: SparkSession, root: str) -> DataFrame:
+    """Sentiment of each review's text and headline, and whether they disagree."""
+    from reviewflow.operators import text_models
+
+    return text_models.summary_text_agreement(_rated(spark, root))
+
+
 def rating_from_text(spark: SparkSession, root: str) -> DataFrame:
     """Star ratings predicted from text for reviews from 2025 on, trained on older ones."""
     from reviewflow.operators import text_models

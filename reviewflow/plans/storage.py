@@ -17,6 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from reviewflow.session import work_dir
+
 _LOG_SCHEMA = T.StructType([
     T.StructField("version", T.LongType()),
     T.StructField("path", T.StringType()),
@@ -47,6 +49,13 @@ def read_if_present(spark: SparkSession, path: str, schema=None) -> DataFrame |
         return None
 
 
+def stored(df: DataFrame, job: str) -> DataFrame:
+    """``df`` written once under the shared checkpoint folder and read back, so that later steps don't repeat it."""
+    path = work_dir(df.sparkSession, job)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 class VersionedTable:
     """A table kept as immutable, numbered snapshots under ``root``."""
 

@@ -161,7 +161,7 @@ def run_anomaly_alerts(spark: SparkSession, source: DataFrame, out: str, trigger
     so a batch costs the same however long the stream has run, and a repeated
     batch starts from the same statistics again.  When the gate goes from off
     to on, the findings of that moment are kept under ``<out>/alerts`` and one
-    message naming them goes to the outbox.
+    message with them goes to the outbox.
     """
     def turn(name: str, batch_id: int) -> str:
         return f"{out}/{name}-{batch_id % 2}"
@@ -183,7 +183,7 @@ def run_anomaly_alerts(spark: SparkSession, source: DataFrame, out: str, trigger
         if fire and not fired_before:
             alert = f"{out}/alerts/batch_id={batch_id}"
             found.drop("fire").write.mode("overwrite").parquet(alert)
-            anomalies.alert_message(gate, alert).write.mode("overwrite").parquet(f"{out}/outbox/batch_id={batch_id}")
+            anomalies.alert_message(stats).write.mode("overwrite").parquet(f"{out}/outbox/batch_id={batch_id}")
 
     _run(_moments(source), sink, f"{out}/checkpoint", trigger=trigger)
     last = spark.read.parquet(f"{out}/gate").agg(F.max("batch_id")).first()[0]

@@ -79,8 +79,7 @@ def test_anomaly_alerts_match_batch_findings(spark, data_dir, tmp_path):
     assert ok, why
     fire = anomalies.alert_gate(stats).first()["fire"]
     assert {r["fire"] for r in got.collect()} <= {fire}
-    # One message, naming the findings of the batch that raised the alert.
-    messages = spark.read.parquet(str(tmp_path / "out" / "outbox")).collect()
-    assert len(messages) == 1
-    path = messages[0]["body"].split("Findings: ")[1].strip()
-    assert spark.read.parquet(path).count() == messages[0]["n_mean"] + messages[0]["n_stddev"]
+    # One message, with the findings of the batch that raised the alert.
+    parts = spark.read.parquet(str(tmp_path / "out" / "outbox")).collect()
+    kept = spark.read.parquet(str(tmp_path / "out" / "alerts")).where("rule = 'stddev'").count()
+    assert sorted(r["part"] for r in parts) == list(range(kept + 1)) and len({r["batch_id"] for r in parts}) == 1
