@@ -71,6 +71,8 @@ def _hits(query: np.ndarray, vec: np.ndarray, score: np.ndarray) -> pa.RecordBat
     return pa.record_batch([pa.array(query), pa.array(vec), pa.array(score)], ["query_id", "vec_id", "score"])
 
 
+#: Bound on the rounding error of a product of two vectors, for each of their values and as a share of their lengths.
+_ROUNDING = 1e-15
 _HITS = "query_id bigint, vec_id bigint, score double"
 
 
@@ -123,7 +125,7 @@ def _near_on_curve(every: int, k: int):
 def _compared(shared, k: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own, queries, least = shared.value
-        length, least = np.linalg.norm(queries, axis=1), least - 1e-9
+        length = np.linalg.norm(queries, axis=1)
         found, size = [], 0
         for batch in batches:
             all_ids, all_vectors = batch.column(0).to_numpy(), _vectors(batch.column(1))
@@ -131,8 +133,10 @@ def _compared(shared, k: int):
                 ids, vectors = all_ids[at:at + _BLOCK], all_vectors[at:at + _BLOCK]
                 middle = vectors.mean(axis=0)
                 reach = np.linalg.norm(vectors - middle, axis=1).max()
-                near = np.flatnonzero(queries @ middle + length * reach >= least)
-                q, v = np.nonzero(queries[near] @ vectors.T >= least[near, None])
+                # Sums in another order differ by a share of both lengths.
+                lower = least - _ROUNDING * vectors.shape[1] * length * np.linalg.norm(vectors, axis=1).max()
+                near = np.flatnonzero(queries @ middle + length * reach >= lower)
+                q, v = np.nonzero(queries[near] @ vectors.T >= lower[near, None])
                 q = near[q]
                 other = own[q] != ids[v]
                 q, v = q[other], v[other]

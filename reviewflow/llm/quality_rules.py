@@ -26,8 +26,8 @@ _BLANK = r"[ \t-\r]+"
 def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     """``docs`` without its text, plus n_words, word_chars, n_symbols, n_dup_lines and n_repeat_words.
 
-    Three-word windows are compared by hash.  Each hash carries its position
-    in its lowest bits, so one sort of longs brings equal windows together.
+    Three-word windows are compared by 64-bit hashes, sorted with their
+    positions wherever a text has any two that are equal.
     A null text counts as empty.
     """
     keep = [c for c in docs.columns if c != text]
@@ -36,18 +36,16 @@ def text_counts(docs: DataFrame, text: str = "text") -> DataFrame:
     lines = F.filter(F.split("_t", "\n"), lambda x: x.rlike(r"[^ \t-\r]"))
     rows = rows.select(*keep, "_w", F.size("_w").cast("long").alias("n_words"),
                        F.char_length(F.array_join("_w", "")).cast("long").alias("word_chars"),
-                       F.regexp_count("_t", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_l"),
-                       F.length(F.bin(F.size("_w"))).alias("_b"))
+                       F.regexp_count("_t", F.lit("[#*$%&|<>]")).cast("long").alias("n_symbols"), lines.alias("_l"))
     hashed = F.expr("slice(transform(_w, (w, i) -> xxhash64(w, get(_w, i + 1), get(_w, i + 2))), 1,"
                     " greatest(size(_w) - 2, 0))")
     rows = rows.select(*keep, "n_words", "word_chars", "n_symbols",
-                       (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"), "_b",
+                       (F.size("_l") - F.size(F.array_distinct("_l"))).cast("long").alias("n_dup_lines"),
                        hashed.alias("_g"))
     placed = F.expr("CASE WHEN size(array_distinct(_g)) < size(_g) THEN"
-                    " sort_array(transform(_g, (h, i) -> shiftleft(shiftright(h, _b), _b) | i)) END")
+                    " sort_array(transform(_g, (h, i) -> named_struct('h', h, 'i', CAST(i AS BIGINT)))) END")
     rows = rows.withColumn("_h", placed)
-    found = F.expr("sort_array(transform(filter(_h, (h, i) -> shiftright(h, _b) = shiftright(get(_h, i + 1), _b)"
-                   " or shiftright(h, _b) = shiftright(get(_h, i - 1), _b)), h -> h & (shiftleft(1L, _b) - 1)))")
+    found = F.expr("sort_array(transform(filter(_h, (x, i) -> x.h = get(_h, i + 1).h or x.h = get(_h, i - 1).h), x -> x.i))")
     rows = rows.withColumn("_p", F.coalesce(found, F.expr("CAST(array() AS array<bigint>)")))
     covered = F.expr("aggregate(_p, named_struct('n', 0L, 'end', 0L), (s, p) -> named_struct("
                      "'n', s.n + 3 - greatest(s.end - p, 0L), 'end', p + 3), s -> s.n)")

@@ -15,6 +15,8 @@ import numpy as np
 
 #: How the byte-level vocabulary splits text before merging.
 _PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+#: A string that the vocabularies read as one token wherever it stands.
+_END = "<|endoftext|>"
 #: A space between white space: here a text can't be cut before the space without changing its tokens.
 _BOUND = re.compile(r"\s (?:\s|\Z)")
 
@@ -40,8 +42,8 @@ def byte_level_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
     """Text to unsigned 32-bit ids under a byte-level vocabulary given as a file of token ranks.
 
     Merges never cross a space, so a text is cut before each space, and only
-    words not seen before are encoded, all of a text's in one call.  Strings
-    that name special tokens are ordinary text.
+    words not seen before are encoded, all of a text's in one call.  The name
+    of the token after the last rank stands for that token.
     """
     import tiktoken
 
@@ -65,7 +67,12 @@ def byte_level_encoder(ranks_file: str) -> Callable[[str], np.ndarray]:
         for word in words.difference(inner) if len(at) == len(inner) else words:
             known[word] = whole(" " + word)
 
+    end = np.array([max(ranks.values()) + 1], "<u4")
+
     def encode(text: str) -> np.ndarray:
+        if _END in text:
+            first, *others = map(encode, text.split(_END))
+            return np.concatenate([first, *[x for part in others for x in (end, part)]])
         if _BOUND.search(text):
             return np.frombuffer(whole(text), "<u4")
         first, *rest = text.split(" ")
@@ -88,16 +95,19 @@ def word_level_encoder(vocabulary_file: str) -> Callable[[str], bytes]:
     """Text to ids under a vocabulary that drops white space, as little-endian unsigned 16- or 32-bit numbers.
 
     No token reaches over white space, so words are encoded one by one, each
-    distinct word once.  Strings that name special tokens are ordinary text.
+    distinct word once.  Strings that name special tokens stand for these.
     """
     import regex
     from tokenizers import Tokenizer
 
     os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already keeps every core busy
     tokenizer = Tokenizer.from_file(vocabulary_file)
-    tokenizer.encode_special_tokens = True
     kind = "H" if tokenizer.get_vocab_size() <= 1 << 16 else "I"
     parts = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+").findall
+    closes = np.zeros(tokenizer.get_vocab_size(), bool)
+    closes[[i for token, i in tokenizer.get_vocab().items() if token.endswith("</w>")]] = True
+    special = {t.content: array(kind, [i]).tobytes() for i, t in tokenizer.get_added_tokens_decoder().items()}
+    around = regex.compile(f"({'|'.join(map(regex.escape, special))})").split if special else None
     known: dict[bytes, bytes] = {}
     cores: dict[str, bytes] = {}
 
@@ -106,14 +116,23 @@ def word_level_encoder(vocabulary_file: str) -> Callable[[str], bytes]:
             known.clear()
         if len(cores) > _REMEMBERED:
             cores.clear()
-        split = {w: parts(w.decode()) for w in words}
+        split = {w: [t] if (t := w.decode()).isalpha() else parts(t) for w in words}
         new = list({p for found in split.values() for p in found}.difference(cores))
-        for core, made in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            cores[core] = array(kind, made.ids).tobytes()
+        # One call for all: each part ends with a token that only ends words.
+        ids = array(kind, tokenizer.encode(" ".join(new), add_special_tokens=False).ids)
+        ends = (np.flatnonzero(closes[np.frombuffer(ids, f"u{ids.itemsize}")]) + 1).tolist()
+        if len(ends) == len(new):
+            ids, size = ids.tobytes(), ids.itemsize
+            cores.update(zip(new, [ids[a * size:b * size] for a, b in zip([0, *ends], ends)]))
+        else:
+            for core, made in zip(new, tokenizer.encode_batch_fast(new, add_special_tokens=False)):
+                cores[core] = array(kind, made.ids).tobytes()
         for word, found in split.items():
             known[word] = b"".join([cores[p] for p in found])
 
     def encode(text: str) -> bytes:
+        if special and "<" in text and len(found := around(text)) > 1:
+            return b"".join([special[part] if i & 1 else encode(part) for i, part in enumerate(found)])
         # The vocabulary lowers each character by itself, so a final sigma is like any other.
         words = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower().encode().split()
         if new := set(words).difference(known):
