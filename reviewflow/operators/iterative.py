@@ -1,8 +1,8 @@
 """Iterative jobs over the reviewer-product graph.
 
-Both jobs first compress the review rows to one row per (product, reviewer)
-pair, then alternate between the two sides with a join and an aggregate per
-half-round.  Per-side state is one row per product or reviewer.  Lineage is
+The bias estimates first compress the review rows to one row per (product,
+reviewer) pair, then alternate between the two sides with a join and an
+aggregate per half-round.  Per-side state is one row per product or reviewer.  Lineage is
 cut every round with a reliable checkpoint in the shared checkpoint folder, so
 a lost executor recomputes at most one round and plans stay small.
 """
@@ -66,32 +66,17 @@ def reviewer_bias_adjusted_ratings(rated: DataFrame, rounds: int = 10, reg: floa
 def reviewer_product_components(reviews: DataFrame) -> DataFrame:
     """Connected components of the bipartite product-reviewer graph.
 
-    Each product starts labelled with its own key; a round gives every
-    reviewer the smallest label among its products and then every product the
-    smallest label among its reviewers.  Labels only decrease, and the loop
-    stops when a round changes none (checked with a one-number aggregate), so
-    it always ends, after about half the graph's diameter in rounds.
-    The final label of a product is the smallest product key in its component.
+    ``component`` is the smallest product key in a product's component;
+    ``products`` and ``reviewers`` are how many belong to it.
     """
-    spark = reviews.sparkSession
-    checkpoint_root(spark)
     ok = (F.coalesce(F.col("asin"), F.lit("")) != "") & (F.coalesce(F.col("reviewerID"), F.lit("")) != "")
-    edges = reviews.filter(ok).select("asin", "reviewerID").distinct().checkpoint()
-    lab_a = edges.select("asin").distinct().select("asin", F.col("asin").alias("lab")).checkpoint()
-    while True:
-        lab_r = (edges.join(lab_a, "asin").groupBy("reviewerID").agg(F.min("lab").alias("lab"))).checkpoint()
-        new_a = (edges.join(lab_r, "reviewerID").groupBy("asin").agg(F.min("lab").alias("lab"))).checkpoint()
-        changed = (new_a.join(lab_a.withColumnRenamed("lab", "old"), "asin")
-                   .filter(F.col("lab") != F.col("old")).limit(1).count())
-        lab_a = new_a
-        if changed == 0:
-            break
-    prods = lab_a.groupBy("lab").agg(F.count(F.lit(1)).alias("products"))
-    revs = lab_r.groupBy("lab").agg(F.count(F.lit(1)).alias("reviewers"))
-    sizes = prods.join(revs, "lab", "left")
-    return (lab_a.join(sizes, "lab")
-            .select("asin", F.col("lab").alias("component"), F.col("products").cast("long"),
-                    F.coalesce(F.col("reviewers"), F.lit(0)).cast("long").alias("reviewers")))
+    # Marked so that no key is both, and products come before reviewers.
+    links = reviews.filter(ok).select(F.concat(F.lit("p"), "asin").alias("a"), F.concat(F.lit("r"), "reviewerID").alias("b"))
+    groups = linked_groups(links)
+    product = F.col("node").startswith("p")
+    sizes = groups.groupBy("group").agg(F.count_if(product).alias("products"), F.count_if(~product).alias("reviewers"))
+    key = lambda c: F.substring(c, 2, 2 ** 31 - 1)
+    return groups.filter(product).join(sizes, "group").select(key("node").alias("asin"), key("group").alias("component"), "products", "reviewers")
 
 
 def linked_groups(links: DataFrame) -> DataFrame:
