@@ -123,91 +123,128 @@ def _drawn(key: list[int], count: int, dropout: float) -> np.ndarray:
     return found
 
 
-def dropout_encoder(pieces: Pieces, dropout: float) -> Callable[[str, int], np.ndarray]:
-    """Text and the key of its draws to 32-bit ids.
+class _Merger:
+    """Merges many short words at once, each by draws of its own; all characters must be pieces."""
+
+    def __init__(self, pieces: Pieces):
+        ids = pieces.ids
+        joins = sorted((ids[a] << 32 | ids[b], pieces.cost[whole], made) for whole, made in ids.items()
+                       for k in range(1, len(whole)) if (a := whole[:k]) in ids and (b := whole[k:]) in ids)
+        self.pairs, self.costs, self.made = (np.array([x[k] for x in joins] + [last], kind) for k, last, kind in
+                                             ((0, np.iinfo(np.int64).max, np.int64), (1, np.inf, np.float32), (2, 0, np.int64)))
+
+    def _join(self, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Cost and id of what two neighbours become, infinite if nothing."""
+        pair = left << 32 | right
+        at = np.searchsorted(self.pairs, pair)
+        return np.where(self.pairs[at] == pair, self.costs[at], np.float32(np.inf)), self.made[at]
+
+    def merge(self, words: list[bytes], draws: np.ndarray) -> tuple[list[bytes], np.ndarray]:
+        """32-bit ids of each word, given as its characters' 32-bit ids, and how many draws it took."""
+        found, taken = [], [np.zeros(0, np.int64)]
+        for at in range(0, len(words), 8192):
+            part = words[at:at + 8192]
+            lengths = np.fromiter(map(len, part), np.int64, len(part)) // 4
+            width = int(lengths.max()) + 1
+            ids = np.zeros((len(part), width), np.int64)
+            inside = np.arange(width) < lengths[:, None]
+            ids[inside] = np.frombuffer(b"".join(part), np.int32)
+            cost, made = self._join(ids[:, :-1], ids[:, 1:])
+            cost[~inside[:, 1:]] = np.inf
+            after = np.tile(np.arange(1, width + 1), (len(part), 1))
+            before = np.tile(np.arange(-1, width - 1), (len(part), 1))
+            steps, left, live = np.zeros(len(part), np.int64), draws[at:at + 8192].copy(), np.arange(len(part))
+            while len(live):
+                best = cost[live].argmin(axis=1)
+                more = cost[live, best] < np.inf
+                live, best = live[more], best[more]
+                steps[live] += 1
+                skip = (left[live] & 1).astype(bool)
+                left[live] >>= 1
+                cost[live, best] = np.inf
+                row, i = live[~skip], best[~skip]
+                gone = after[row, i]
+                ids[row, i], inside[row, gone] = made[row, i], False
+                last = gone == width - 2
+                cost[row[~last], gone[~last]] = np.inf
+                after[row, i] = following = after[row, gone]
+                ahead = following < lengths[row]
+                r, a, b = row[ahead], i[ahead], following[ahead]
+                before[r, b] = a
+                cost[r, a], made[r, a] = self._join(ids[r, a], ids[r, b])
+                behind = before[row, i] >= 0
+                r, b = row[behind], i[behind]
+                a = before[r, b]
+                cost[r, a], made[r, a] = self._join(ids[r, a], ids[r, b])
+            flat, ends = ids[inside].astype("<i4").tobytes(), (4 * np.cumsum(inside.sum(axis=1))).tolist()
+            found += [flat[a:b] for a, b in zip([0, *ends], ends)]
+            taken.append(steps)
+        return found, np.concatenate(taken)
+
+
+def dropout_encoder(pieces: Pieces, dropout: float) -> Callable[[list[str], list[int]], list[np.ndarray]]:
+    """Texts and the keys of their draws to 32-bit ids.
 
     Merges never join a space to what stands before it, so words are encoded
-    one by one, each with draws of its own.  Only the outcome of given draws is
-    remembered, so that what is remembered never changes a result.
+    one by one, each with draws of its own.  Only what a word becomes without
+    a skip is remembered, so that what is remembered never changes a result.
     """
-    known: dict[str, tuple[int, bytes, list[str | bytes]]] = {}
-    runs: dict[tuple[str, int], tuple[int, bytes]] = {}
+    merger, ids_of = _Merger(pieces), pieces.ids
+    #: Draws that a plain encoding takes, as bits, its ids, and the ids of the characters.  Below 0: a word for ``Pieces.split``.
+    known: dict[str, tuple[int, bytes, bytes]] = {}
     mark = array("i", [pieces.bytes[b] for b in _SPACE.encode()]).tobytes()
 
-    def run(part: str, skips: int) -> tuple[int, bytes]:
-        """How many draws ``part`` takes if only those in ``skips`` skip a merge, and its ids."""
-        if (found := runs.get((part, skips))) is None:
-            if len(runs) >= _REMEMBERED:
-                runs.clear()
-            taken = 0
-
-            def skipped() -> bool:
-                nonlocal taken
-                taken += 1
-                return bool(skips >> taken - 1 & 1)
-
-            ids = array("i", pieces.split(part, skipped)).tobytes()
-            found = runs[part, skips] = taken, ids
-        return found
-
-    def parted(word: str) -> tuple[int, bytes, list[str | bytes]]:
-        """The draws that a plain encoding of ``word`` takes, as bits, its ids, and the parts to encode by themselves."""
+    def alone(word: str, key: list[int]) -> bytes:
+        """Ids of a word, or of a text with odd spaces, that may take more draws than one number holds."""
         # A mark that the text itself holds is spelled in bytes, or it would come back as a space.
-        parts: list[str | bytes] = []
-        for i, part in enumerate(word.split(_SPACE)):
-            head, *rest = (_RUNS(part) if pieces.apart else [part] if part else []) or [""]
-            parts += [mark, head, *rest] if i else [_SPACE + head, *rest]
-        parts = [part for part in parts if part]
-        if len(word) > _DRAWN:
-            return -1, b"", parts
-        plain = [(0, part) if isinstance(part, bytes) else run(part, 0) for part in parts]
-        return (1 << sum(n for n, _ in plain)) - 1, b"".join(ids for _, ids in plain), parts
-
-    def varied(parts: list[str | bytes], draws: int) -> bytes:
-        found = []
-        for part in parts:
-            if isinstance(part, str):
-                skips = 0
-                while True:
-                    taken, ids = run(part, skips)
-                    # Draws up to the next skip are as before; from there on the merges take another way.
-                    more = draws & (1 << taken) - 1 & ~skips
-                    if not more:
-                        break
-                    skips |= more & -more
-                draws >>= taken
-                part = ids
-            found.append(part)
-        return b"".join(found)
-
-    def fresh(parts: list[str | bytes], key: list[int]) -> bytes:
-        """Ids of parts that may take more draws than one number holds."""
-        size = 3 * sum(len(part) for part in parts)
-        draws = np.unpackbits(_drawn(key, size // 64 + 1, dropout).astype("<u8").view(np.uint8), bitorder="little")
+        first, *others = (" " + word).split(_SPACE)
+        parts = [first, *[x for part in others for x in (mark, part)]]
+        draws = np.unpackbits(_drawn(key, 3 * (len(word) + 4) // 64 + 1, dropout).astype("<u8").view(np.uint8), bitorder="little")
         skipped = iter(draws.tolist()).__next__
-        return b"".join([part if isinstance(part, bytes) else array("i", pieces.split(part, skipped)).tobytes() for part in parts])
-
-    def encode(text: str, key: int) -> np.ndarray:
-        if not text:
-            return np.zeros(0, np.int32)
-        if "  " in text or text[0] == " " or text[-1] == " ":  # spaces in a row may form one piece
-            first, *others = (" " + text).split(_SPACE)
-            parts = [first, *[x for part in others for x in (mark, part)]]
-            return np.frombuffer(fresh([p.replace(" ", _SPACE) if isinstance(p, str) else p for p in parts if p], [key]), np.int32)
-        words = text.split(" ")
-        if len(known) >= _REMEMBERED:
+        return b"".join([p if isinstance(p, bytes) else array("i", pieces.split(p.replace(" ", _SPACE), skipped)).tobytes() for p in parts if p])
+
+    def learn(words: set[str]) -> None:
+        if len(known) + len(words) > _REMEMBERED:
             known.clear()
-        for word in set(words).difference(known):
-            known[word] = parted(word)
-        found = []
-        for word, draws in zip(words, _drawn([key], len(words), dropout).tolist()):
-            plain, ids, parts = known[word]
-            if plain < 0:
-                ids = fresh(parts, [key, len(found) + 1])
-            elif draws & plain:
-                ids = varied(parts, draws)
-            found.append(ids)
-        return np.frombuffer(b"".join(found), np.int32)
+        short, letters = [], []
+        for word in words.difference(known):
+            known[word] = -1, b"", b""
+            if len(word) <= _DRAWN and _SPACE not in word:
+                try:
+                    letters.append(array("i", map(ids_of.__getitem__, _SPACE + word)).tobytes())
+                    short.append(word)
+                except KeyError:
+                    known[word] = -2, b"", b""
+        ids, taken = merger.merge(letters, np.zeros(len(short), np.uint64))
+        known.update(zip(short, zip(((1 << taken) - 1).tolist(), ids, letters)))
+
+    def encode(texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        # Spaces in a row may form one piece.
+        split = [text.split(" ") if text and "  " not in text and text[0] != " " != text[-1] else None for text in texts]
+        learn({word for words in split if words for word in words})
+        found: list[bytes] = []
+        ends, letters, draws, places = [0], [], [], []
+        for text, words, key in zip(texts, split, keys):
+            if words:
+                for i, (word, draw) in enumerate(zip(words, _drawn([key], len(words), dropout).tolist())):
+                    plain, ids, own = known[word]
+                    if plain < 0:
+                        if plain == -1:
+                            ids = alone(word, [key, i + 1])
+                        else:  # a character that is no piece
+                            bits = iter(range(64))
+                            ids = array("i", pieces.split(_SPACE + word, lambda: draw >> next(bits) & 1)).tobytes()
+                    elif draw & plain:
+                        places.append(len(found))
+                        letters.append(own)
+                        draws.append(draw)
+                    found.append(ids)
+            elif text:
+                found.append(alone(text, [key]))
+            ends.append(len(found))
+        for i, ids in zip(places, merger.merge(letters, np.array(draws, np.uint64))[0]):
+            found[i] = ids
+        return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in zip(ends, ends[1:])]
 
     return encode
 
@@ -231,7 +268,7 @@ def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1,
             for at in range(0, len(batch), 1000):
                 part = batch.slice(at, 1000)
                 texts = [t or "" for t in part.column(1).to_pylist()]
-                found = [encode(t, xxhash.xxh64_intdigest(str(i), seed)) for i, t in zip(part.column(0).to_pylist(), texts)]
+                found = encode(texts, [xxhash.xxh64_intdigest(str(i), seed) for i in part.column(0).to_pylist()])
                 ends = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
                 same = [(pieces.decode(x.tolist()) if len(x) else "") == t for x, t in zip(found, texts)]
                 yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
