@@ -16,7 +16,6 @@ from heapq import heapify, heappop, heappush
 
 import numpy as np
 import pyarrow as pa
-import regex
 import xxhash
 from pyspark import SparkFiles
 from pyspark.sql import DataFrame
@@ -34,7 +33,6 @@ _PRECISION = 24
 #: Longest word whose agenda is a plain list, which is faster than a heap there and gives the same result.
 _SHORT = 64
 _NONE = float("inf")
-_RUNS = regex.compile(r"[\p{L}\p{M}]+|[^\p{L}\p{M}]+").findall
 
 
 def _merged_short(word: str, cost: dict[str, float], skipped: Callable[[], bool]) -> list[str]:
@@ -88,8 +86,6 @@ class Pieces:
         self.ids = {model.id_to_piece(i): i for i in range(size)
                     if not (model.is_byte(i) or model.is_control(i) or model.is_unknown(i) or model.is_unused(i))}
         self.cost = {piece: -model.get_score(i) for piece, i in self.ids.items()}
-        #: Whether no piece joins letters to anything but the space before them.
-        self.apart = all(len(_RUNS(piece.lstrip(_SPACE))) < 2 for piece in self.ids)
         self.text = {i: piece.replace(_SPACE, " ").encode() for piece, i in self.ids.items()}
         self.text |= {i: bytes([b]) for b, i in self.bytes.items()}
 
