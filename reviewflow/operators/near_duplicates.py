@@ -2,70 +2,95 @@
 
 1. Texts are normalised (cleaned, lower-cased, white space folded).  Exact
    copies, however short, are one text from here on.
-2. A text's features are its five-word shingles, hashed.  Texts that agree in
-   all ``ROWS`` MinHash values of one of ``BANDS`` bands share a bucket.
-3. In each bucket one text is compared by exact Jaccard similarity with all
-   that are not in its cluster yet, and then leaves.  The others form a smaller
-   bucket, which is treated the same way, until all that is left is in one
-   cluster.  No step emits all pairs of a bucket, and no two texts of a bucket
-   end up in different clusters without having been compared.
+2. A text's features are its five-word shingles, hashed.  Two similar texts
+   share nearly all of them, so at least one of the few rarest of each.  Texts
+   with the same rare shingle share a bucket; no similar pair is missed, and
+   phrases that many reviews use bring no texts together.
+3. In each bucket a few texts of different clusters, the pivots, are compared
+   by exact Jaccard similarity with all others and then leave.  Jaccard distance
+   keeps to the triangle inequality: texts whose distances to one pivot differ
+   by more than the allowed distance can't be similar.  Where such a gap runs
+   through a bucket, it is split there, so two large families part without
+   being compared text by text.  Buckets with a single cluster are done.
 4. Linked texts form clusters, and every review gets its text's cluster.
+
+Each round has four times as many pivots as the one before, so the number of
+rounds grows with the logarithm of a bucket's size at worst.
 """
 
 from __future__ import annotations
 
-import random
+import math
+from functools import reduce
 
 from pyspark.ml.feature import NGram
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import text_key
 from reviewflow.operators.iterative import linked_groups
 from reviewflow.session import checkpoint_root
 
-BANDS, ROWS = 8, 3
-PRIME = 2147483647
+#: Steps in which distances from 0 to 1 are told apart when buckets are split.
+STEPS = 40
 REVIEW = ["asin", "reviewerID", "unixReviewTime"]
 
 
-def _min_hash(shingles: str, factor: int, offset: int) -> Column:
-    return F.array_min(F.transform(shingles, lambda x: F.pmod(x * F.lit(factor) + F.lit(offset), F.lit(PRIME))))
+def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
+    """``(doc, bucket)``: texts with similarity >= ``threshold`` share a bucket or more."""
+    each = texts.select("doc", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
+    ranked = (each.join(shared, "shingle").groupBy("doc", "size")
+              .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common")))
+    # A similar text lacks fewer than this many; those that no other text has are the rarest, and count first.
+    needed = F.ceil(F.col("size") * threshold - 1e-9)
+    rare = (F.size("common") - needed + 1).cast("int")
+    return (ranked.filter(rare > 0).select("doc", F.explode(F.slice("common", F.lit(1), rare)).alias("c"))
+            .select("doc", F.col("c.shingle").alias("bucket")))
 
 
-def _min_hashes(shingles: str, n: int) -> list[Column]:
-    rnd = random.Random(12345)
-    return [_min_hash(shingles, rnd.randrange(1, PRIME), rnd.randrange(0, PRIME)) for _ in range(n)]
+def _split(sides: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
+    """The texts left in each bucket, split where distances to a pivot leave a gap that no similar pair spans."""
+    step = F.floor((1 - F.col("common") / F.col("union")) * STEPS).cast("int")
+    placed = sides.join(compared.select("a", "b", step.alias("step")), ["a", "b"]).withColumn("bit", F.expr("shiftleft(1L, step)"))
+    seen = placed.groupBy("bucket", "a").agg(F.bit_or("bit").alias("seen"))
+    reach = math.ceil((1 - threshold) * STEPS) + 1
+    followed = reduce(lambda x, y: x.bitwiseOR(y), [F.shiftright("seen", i) for i in range(1, reach + 1)])
+    ends = F.col("seen").bitwiseAND(F.bitwise_not(followed))
+    part = F.bit_count(ends.bitwiseAND(F.col("bit") - 1))
+    return (placed.filter("not pivot").join(seen, ["bucket", "a"])
+            .groupBy("bucket", "b").agg(F.bit_xor(F.xxhash64("a", part)).alias("parts"))
+            .select(F.col("b").alias("doc"), F.xxhash64("bucket", "parts").alias("bucket")))
 
 
 def _links(texts: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``(a, b)`` of texts with Jaccard similarity >= ``threshold``, enough to link each cluster."""
-    mins = _min_hashes("shingles", BANDS * ROWS)
-    bands = [F.xxhash64(F.lit(i), *mins[i * ROWS:(i + 1) * ROWS]) for i in range(BANDS)]
-    members = texts.select("doc", F.explode(F.array(*bands)).alias("bucket")).checkpoint()
-    found = groups = None
+    members = _buckets(texts, threshold).checkpoint()
+    found = texts.sparkSession.createDataFrame([], "a long, b long")
+    groups, pivots = None, 1
     while True:
         placed = members.withColumn("group", F.col("doc"))
         if groups is not None:
             placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
         clusters = placed.groupBy("bucket", "group").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n"))
-        # The smallest cluster goes first: a bucket is done once a single one is left.
-        order = F.struct("n", "a")
-        first = (clusters.groupBy("bucket").agg(F.min_by("a", order).alias("a"), F.min_by("group", order).alias("own"),
-                                                F.count(F.lit(1)).alias("clusters")).filter("clusters > 1"))
-        left = placed.join(first, "bucket").filter("doc <> a").withColumnRenamed("doc", "b").checkpoint()
-        if left.isEmpty():
-            return members.sparkSession.createDataFrame([], "a long, b long") if found is None else found
-        sides = (left.filter(F.col("group") != F.col("own")).select("a", "b").distinct()
-                 .join(texts.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
-                 .join(texts.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b"))
+        several = clusters.groupBy("bucket").agg(F.count(F.lit(1)).alias("clusters")).filter("clusters > 1").select("bucket")
+        largest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "a"))
+        chosen = (clusters.join(several, "bucket", "left_semi").withColumn("place", largest).filter(F.col("place") <= pivots)
+                  .select("bucket", "a").checkpoint())
+        if chosen.isEmpty():
+            return found
+        own = chosen.select("bucket", F.col("a").alias("doc"), F.lit(True).alias("pivot"))
+        sides = (members.join(own, ["bucket", "doc"], "left").fillna(False, ["pivot"]).withColumnRenamed("doc", "b")
+                 .join(chosen, "bucket").filter("a <> b"))
         common = F.size(F.array_intersect("x", "y"))
-        alike = (sides.filter(common >= threshold * (F.size("x") + F.size("y") - common))
-                 .select("a", "b").checkpoint())
-        if not alike.isEmpty():
-            found = alike if found is None else found.unionByName(alike)
-            groups = linked_groups(found)
-        members = left.select(F.col("b").alias("doc"), "bucket")
+        compared = (sides.select("a", "b").distinct()
+                    .join(texts.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
+                    .join(texts.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
+                    .select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("union")).checkpoint())
+        found = found.unionByName(compared.filter(F.col("common") >= threshold * F.col("union")).select("a", "b"))
+        groups = linked_groups(found)
+        members = _split(sides, compared, threshold).checkpoint()
+        pivots *= 4
 
 
 def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, words: int = 5) -> DataFrame:
@@ -85,7 +110,7 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, words: in
     grams = NGram(n=words, inputCol="w", outputCol="g").transform(split)
     # Read in every round of comparisons, so computed once.
     texts = grams.filter(F.size("g") > 0).select("doc", F.array_distinct(F.transform(
-        "g", lambda g: F.pmod(F.xxhash64(g), F.lit(PRIME)))).alias("shingles")).checkpoint()
+        "g", lambda g: F.xxhash64(g))).alias("shingles")).checkpoint()
     groups = linked_groups(_links(texts, threshold)).select(F.col("node").alias("text_id"), "group")
     placed = (keyed.drop("k").distinct().join(groups, "text_id", "left")
               .select(*REVIEW, "text_id", F.coalesce("group", "text_id").alias("cluster_id")))

@@ -63,8 +63,34 @@ def test_texts_linked_only_through_another_share_a_cluster(spark):
         rows += [(f"{i}{k}", "R", 1, t) for k, t in zip("abc", (a, b, c))]
     df = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
     sizes = near_duplicates.near_duplicate_reviews(df).groupBy("cluster_id").count().collect()
-    # Two texts of a chain share no bucket in about one of 500 cases.
-    assert sum(r["count"] == 3 for r in sizes) >= 296
+    assert [r["count"] for r in sizes] == [3] * 300
+
+
+def test_large_families_that_share_phrases_part_in_few_rounds(spark, monkeypatch):
+    # Made-up texts: two families of lightly edited copies; each text also shares a phrase of its own with the other family.
+    rnd = random.Random(5)
+    words = lambda n: [f"w{rnd.randrange(10**6)}" for _ in range(n)]
+    cores = words(80), words(80)
+    rows = []
+    for i in range(1000):
+        phrase = words(6)
+        rows += [(f"{side}{i}", "R", 1, " ".join(core + phrase)) for side, core in enumerate(cores)]
+    # Everything in one bucket is the hardest case, so buckets are made that way here.
+    rounds = []
+    monkeypatch.setattr(near_duplicates, "_buckets", lambda texts, _: texts.selectExpr("doc", "1L AS bucket"))
+    monkeypatch.setattr(near_duplicates, "linked_groups", lambda links: rounds.append(1) or linked_groups(links))
+    df = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
+    sizes = near_duplicates.near_duplicate_reviews(df).groupBy("cluster_id").count().collect()
+    assert [r["count"] for r in sizes] == [1000, 1000]
+    assert len(rounds) <= 4
+
+
+def test_many_different_texts_with_a_common_opening(spark):
+    # Made-up short texts: a frequent phrase and one word that differs.
+    rows = [(f"P{i}", "R", 1, f"this is a great product w{i // 2 if i < 20 else i}") for i in range(2000)]
+    df = spark.createDataFrame(rows, "asin string, reviewerID string, unixReviewTime bigint, reviewText string")
+    sizes = near_duplicates.near_duplicate_reviews(df).groupBy("cluster_id").count().collect()
+    assert [r["count"] for r in sizes] == [2] * 10
 
 
 def test_no_texts_give_no_clusters(spark):
