@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 
 from reviewflow import schemas
 from reviewflow.operators import anomalies, cleaning, duplicates, summaries, validation
-from reviewflow.plans import incremental, loading, store_ops
+from reviewflow.plans import feed_care, incremental, loading, store_ops
 from reviewflow.plans.storage import VersionedTable, append, read_if_present, stored
 from reviewflow.session import work_dir
 from reviewflow.sources import landing, tables
@@ -202,6 +202,18 @@ def retrieve_review_fields(spark: SparkSession, root: str, field: str = "overall
     return store_ops.retrieve_fields(store.read(), field, mode)
 
 
+def quarantine_replay(spark: SparkSession, root: str) -> DataFrame:
+    """Load what can still be read from quarantined lines into a fresh store; returns the stored reviews."""
+    return feed_care.replay_quarantine(spark, tables.quarantined_lines(spark, root), work_dir(spark, "quarantine_replay"))
+
+
+def erase_reviewer_data(spark: SparkSession, root: str) -> DataFrame:
+    """Write reviews and landing lines without the reviewers that update requests name; returns what went, by reviewer."""
+    lines = {"review_lines": tables.review_lines(spark, root), "quarantined_lines": tables.quarantined_lines(spark, root)}
+    orders = feed_care.erasure_orders(tables.update_requests(spark, root))
+    return feed_care.erase_reviewers(orders, tables.reviews(spark, root), lines, work_dir(spark, "erase_reviewer_data"))
+
+
 def incremental_batch_load(spark: SparkSession, root: str) -> DataFrame:
     """Load every landing file exactly once into a fresh store; returns the stored lines."""
     state = work_dir(spark, "incremental_batch_load")

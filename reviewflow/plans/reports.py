@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reviewflow.operators import anomalies, approx, catalog, cleaning, duplicates, iterative
-from reviewflow.operators import overlap, profile, ranking, sampling, summaries, trends, validation
+from reviewflow.operators import moderation, overlap, profile, ranking, sampling, summaries, trends, validation
+from reviewflow.plans import feed_care
 from reviewflow.sources import landing, tables
 
 
@@ -296,6 +297,31 @@ def coordinated_reviewers(spark: SparkSession, root: str) -> DataFrame:
     return overlap.coordinated_reviewers(tables.reviews(spark, root))
 
 
+def moderation_queue(spark: SparkSession, root: str) -> DataFrame:
+    """Reviewers with signs of dishonest reviewing, with the evidence."""
+    return moderation.moderation_queue(_rated(spark, root))
+
+
+def product_complaint_words(spark: SparkSession, root: str) -> DataFrame:
+    """The ten words that most set each product's bad reviews apart from its good ones."""
+    return moderation.product_complaint_words(_rated(spark, root))
+
+
+def anomaly_periods(spark: SparkSession, root: str) -> DataFrame:
+    """Days on which each product became anomalous and recovered."""
+    return moderation.anomaly_periods(_rated(spark, root))
+
+
+def redelivered_files(spark: SparkSession, root: str) -> DataFrame:
+    """Landing files that repeat an earlier file's content."""
+    return feed_care.redelivered_files(tables.review_lines(spark, root))
+
+
+def rejected_line_samples(spark: SparkSession, root: str) -> DataFrame:
+    """All unreadable landing lines, quarantined or new, by what breaks them."""
+    return feed_care.rejected_lines(tables.quarantined_lines(spark, root), tables.review_lines(spark, root))
+
+
 def summary_text_agreement(spark: SparkSession, root: str) -> DataFrame:
     """Sentiment of each review's text and headline, and whether they disagree."""
     from reviewflow.operators import text_models

@@ -54,6 +54,13 @@ REVIEW_LINES = T.StructType([
     T.StructField("arrived_at", T.TimestampType()),
 ])
 
+QUARANTINED_LINES = T.StructType([
+    T.StructField("batch_file", T.StringType()),
+    T.StructField("line_no", T.LongType()),
+    T.StructField("line", T.StringType()),
+    T.StructField("quarantined_at", T.TimestampType()),
+])
+
 UPDATE_REQUESTS = T.StructType([
     T.StructField("request_id", T.LongType()),
     T.StructField("requested_at", T.TimestampType()),

@@ -37,6 +37,11 @@ def review_lines(spark: SparkSession, root: str) -> DataFrame:
     return _read(spark, root, "review_lines", schemas.REVIEW_LINES)
 
 
+def quarantined_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Landing lines that earlier loads set aside as unreadable."""
+    return _read(spark, root, "quarantined_lines", schemas.QUARANTINED_LINES)
+
+
 def audit_log(spark: SparkSession, root: str) -> DataFrame:
     """Audit rows that earlier loads wrote."""
     return _read(spark, root, "audit_log", schemas.AUDIT)

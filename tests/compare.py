@@ -9,7 +9,7 @@ from pathlib import Path
 
 import duckdb
 
-TABLES = ["reviews", "products", "review_lines", "update_requests", "audit_log"]
+TABLES = ["reviews", "products", "review_lines", "update_requests", "audit_log", "quarantined_lines"]
 
 
 def data_dir() -> Path:
