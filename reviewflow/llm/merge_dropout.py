@@ -10,9 +10,11 @@ Decoding restores every text exactly.
 from __future__ import annotations
 
 import os
+import sys
 from array import array
 from collections.abc import Callable, Iterator
 from heapq import heapify, heappop, heappush
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -119,8 +121,45 @@ def _drawn(key: list[int], count: int, dropout: float) -> np.ndarray:
     return found
 
 
+class _Runs:
+    """Many short runs of ids, one after another in ``flat``."""
+
+    def __init__(self, flat: np.ndarray, size: np.ndarray):
+        self.flat, self.size, self.first = flat, size, np.cumsum(size) - size
+
+    @classmethod
+    def of(cls, runs: list[array]) -> _Runs:
+        return cls(np.frombuffer(b"".join(runs), np.int32), np.fromiter(map(len, runs), np.int64, len(runs)))
+
+    def __add__(self, other: _Runs) -> _Runs:
+        return _Runs(np.concatenate([self.flat, other.flat]), np.concatenate([self.size, other.size]))
+
+    def take(self, which: np.ndarray | slice) -> np.ndarray:
+        """The ids of the runs ``which``, in that order."""
+        size = self.size[which]
+        return self.flat[np.repeat(self.first[which] - (np.cumsum(size) - size), size) + np.arange(size.sum())]
+
+    def __getitem__(self, which: np.ndarray) -> _Runs:
+        return _Runs(self.take(which), self.size[which])
+
+
+def _spelled(runs: _Runs, spelling: np.ndarray) -> _Runs:
+    """``runs`` with the bytes of each code point that stands there as -1 less its number."""
+    raw = runs.flat < 0
+    if not raw.any():
+        return runs
+    points = -1 - runs.flat[raw]
+    width = np.ones(len(raw), np.int64)
+    width[raw] += (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
+    ends, spelled = np.append(0, np.cumsum(width)), np.repeat(raw, width)
+    flat = np.empty(ends[-1], np.int32)
+    flat[~spelled] = runs.flat[~raw]
+    flat[spelled] = spelling[np.frombuffer(points.astype("<u4").tobytes().decode("utf-32-le").encode(), np.uint8)]
+    return _Runs(flat, ends[runs.first + runs.size] - ends[runs.first])
+
+
 class _Merger:
-    """Merges many short words at once, each by draws of its own; all characters must be pieces."""
+    """Merges many short words at once, each by draws of its own; characters that are no pieces stay alone."""
 
     def __init__(self, pieces: Pieces):
         ids = pieces.ids
@@ -135,112 +174,133 @@ class _Merger:
         at = np.searchsorted(self.pairs, pair)
         return np.where(self.pairs[at] == pair, self.costs[at], np.float32(np.inf)), self.made[at]
 
-    def merge(self, words: list[bytes], draws: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-        """32-bit ids of each word, given as its characters' 32-bit ids, and how many draws it took."""
-        found, taken = [], [np.zeros(0, np.int64)]
-        for at in range(0, len(words), 8192):
-            part = words[at:at + 8192]
-            lengths = np.fromiter(map(len, part), np.int64, len(part)) // 4
-            width = int(lengths.max()) + 1
-            ids = np.zeros((len(part), width), np.int64)
-            inside = np.arange(width) < lengths[:, None]
-            ids[inside] = np.frombuffer(b"".join(part), np.int32)
-            cost, made = self._join(ids[:, :-1], ids[:, 1:])
-            cost[~inside[:, 1:]] = np.inf
-            after = np.tile(np.arange(1, width + 1), (len(part), 1))
-            before = np.tile(np.arange(-1, width - 1), (len(part), 1))
-            steps, left, live = np.zeros(len(part), np.int64), draws[at:at + 8192].copy(), np.arange(len(part))
+    def merge(self, letters: _Runs, draws: np.ndarray) -> tuple[_Runs, np.ndarray]:
+        """Ids of each word, given as its characters' ids, and how many draws it took."""
+        # Words of about the same length fill their table well.
+        order = np.argsort(letters.size, kind="stable")
+        found, sizes, taken = [np.zeros(0, np.int32)], [np.zeros(0, np.int64)], np.zeros(len(draws), np.int64)
+        for at in range(0, len(draws), 8192):
+            part = order[at:at + 8192]
+            lengths = letters.size[part]
+            count, width = len(part), int(lengths.max()) + 1
+            # One row a word, laid end to end; the last column stays empty, so that every word has an end.
+            table = np.arange(width) < lengths[:, None]
+            inside = table.ravel()
+            ids, made, cost = np.zeros(count * width, np.int64), np.zeros(count * width, np.int64), np.full(count * width, np.inf, np.float32)
+            ids[inside] = letters.take(part)
+            first = np.flatnonzero(inside[:-1] & inside[1:])
+            cost[first], made[first] = self._join(ids[first], ids[first + 1])
+            after, before = np.arange(1, len(ids) + 1), np.arange(-1, len(ids) - 1)
+            before[::width] = -1
+            costs, left, live = cost.reshape(count, width), draws[part], np.arange(count)
+            steps = np.zeros(count, np.int64)
             while len(live):
-                best = cost[live].argmin(axis=1)
-                more = cost[live, best] < np.inf
+                best = live * width + costs[live].argmin(axis=1)
+                more = cost[best] < np.inf
                 live, best = live[more], best[more]
                 steps[live] += 1
-                skip = (left[live] & 1).astype(bool)
+                kept_apart = (left[live] & 1).astype(bool)
                 left[live] >>= 1
-                cost[live, best] = np.inf
-                row, i = live[~skip], best[~skip]
-                gone = after[row, i]
-                ids[row, i], inside[row, gone] = made[row, i], False
-                last = gone == width - 2
-                cost[row[~last], gone[~last]] = np.inf
-                after[row, i] = following = after[row, gone]
-                ahead = following < lengths[row]
-                r, a, b = row[ahead], i[ahead], following[ahead]
-                before[r, b] = a
-                cost[r, a], made[r, a] = self._join(ids[r, a], ids[r, b])
-                behind = before[row, i] >= 0
-                r, b = row[behind], i[behind]
-                a = before[r, b]
-                cost[r, a], made[r, a] = self._join(ids[r, a], ids[r, b])
-            flat, ends = ids[inside].astype("<i4").tobytes(), (4 * np.cumsum(inside.sum(axis=1))).tolist()
-            found += [flat[a:b] for a, b in zip([0, *ends], ends)]
-            taken.append(steps)
-        return found, np.concatenate(taken)
-
-
-def dropout_encoder(pieces: Pieces, dropout: float) -> Callable[[list[str], list[int]], list[np.ndarray]]:
-    """Texts and the keys of their draws to 32-bit ids.
+                cost[best] = np.inf
+                best = best[~kept_apart]
+                gone = after[best]
+                ids[best], inside[gone], cost[gone] = made[best], False, np.inf
+                after[best] = following = after[gone]
+                ahead, leading = inside[following], before[best]
+                before[following[ahead]] = best[ahead]
+                behind = leading >= 0
+                one, other = np.append(best[ahead], leading[behind]), np.append(following[ahead], best[behind])
+                cost[one], made[one] = self._join(ids[one], ids[other])
+            found.append(ids[inside].astype(np.int32))
+            sizes.append(table.sum(axis=1))
+            taken[part] = steps
+        back = np.empty(len(order), np.int64)
+        back[order] = np.arange(len(order))
+        return _Runs(np.concatenate(found), np.concatenate(sizes))[back], taken
+
+
+class _Words:
+    """Words met so far: what each becomes without a skip, the draws that takes, and its characters.
+
+    Only this is remembered, so that what is remembered never changes a result.
+    """
+
+    def __init__(self, merger: _Merger, ids_of: dict[str, int]):
+        self.merger = merger
+        #: The id of each code point; below 0 if it is no piece, and so never merged (see ``_spelled``).
+        self.letter = -1 - np.arange(sys.maxunicode + 1, dtype=np.int32)
+        for piece, i in ids_of.items():
+            if len(piece) == 1:
+                self.letter[ord(piece)] = i
+        self.clear()
+
+    def clear(self) -> None:
+        # The first entry stands for a whole text with odd spaces.
+        self.place: dict[str | None, int] = {None: 0}
+        #: Whether a word may take more draws than one number holds.
+        self.long, self.plain = np.ones(1, bool), np.zeros(1, np.uint64)
+        self.ids = self.letters = _Runs(np.zeros(0, np.int32), np.zeros(1, np.int64))
+
+    def learn(self, words: set[str | None]) -> None:
+        if len(self.place) + len(words) > _REMEMBERED:
+            self.clear()
+        new = [word for word in words if word not in self.place]
+        if not new:
+            return
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+        size = np.fromiter(map(len, new), np.int64, len(new)) + 1
+        points = np.frombuffer("".join([_SPACE + word for word in new]).encode("utf-32-le"), np.uint32)
+        first = np.cumsum(size) - size
+        long = (size > _DRAWN + 1) | (np.add.reduceat(points == ord(_SPACE), first) > 1)
+        runs = _Runs(self.letter[points[np.repeat(~long, size)]], np.where(long, 0, size))
+        ids, taken = self.merger.merge(runs, np.zeros(len(new), np.uint64))
+        self.plain = np.append(self.plain, (np.uint64(1) << taken.astype(np.uint64)) - np.uint64(1))
+        self.long = np.append(self.long, long)
+        self.ids, self.letters = self.ids + ids, self.letters + runs
+
+
+def dropout_encoder(pieces: Pieces, dropout: float) -> Callable[[list[str], list[int]], _Runs]:
+    """Texts and the keys of their draws to the ids of each.
 
     Merges never join a space to what stands before it, so words are encoded
-    one by one, each with draws of its own.  Only what a word becomes without
-    a skip is remembered, so that what is remembered never changes a result.
+    apart, each with draws of its own.  Those that skip nothing become what
+    they did before; the others are merged together.
     """
-    merger, ids_of = _Merger(pieces), pieces.ids
-    #: Draws that a plain encoding takes, as bits, its ids, and the ids of the characters.  Below 0: a word for ``Pieces.split``.
-    known: dict[str, tuple[int, bytes, bytes]] = {}
-    mark = array("i", [pieces.bytes[b] for b in _SPACE.encode()]).tobytes()
+    merger = _Merger(pieces)
+    known = _Words(merger, pieces.ids)
+    mark = array("i", [pieces.bytes[b] for b in _SPACE.encode()])
+    spelling = np.array([pieces.bytes[b] for b in range(256)], np.int32)
 
-    def alone(word: str, key: list[int]) -> bytes:
+    def alone(word: str, key: list[int]) -> array:
         """Ids of a word, or of a text with odd spaces, that may take more draws than one number holds."""
         # A mark that the text itself holds is spelled in bytes, or it would come back as a space.
         first, *others = (" " + word).split(_SPACE)
-        parts = [first, *[x for part in others for x in (mark, part)]]
         draws = np.unpackbits(_drawn(key, 3 * (len(word) + 4) // 64 + 1, dropout).astype("<u8").view(np.uint8), bitorder="little")
         skipped = iter(draws.tolist()).__next__
-        return b"".join([p if isinstance(p, bytes) else array("i", pieces.split(p.replace(" ", _SPACE), skipped)).tobytes() for p in parts if p])
-
-    def learn(words: set[str]) -> None:
-        if len(known) + len(words) > _REMEMBERED:
-            known.clear()
-        short, letters = [], []
-        for word in words.difference(known):
-            known[word] = -1, b"", b""
-            if len(word) <= _DRAWN and _SPACE not in word:
-                try:
-                    letters.append(array("i", map(ids_of.__getitem__, _SPACE + word)).tobytes())
-                    short.append(word)
-                except KeyError:
-                    known[word] = -2, b"", b""
-        ids, taken = merger.merge(letters, np.zeros(len(short), np.uint64))
-        known.update(zip(short, zip(((1 << taken) - 1).tolist(), ids, letters)))
-
-    def encode(texts: list[str], keys: list[int]) -> list[np.ndarray]:
+        found = array("i", pieces.split(first.replace(" ", _SPACE), skipped) if first else ())
+        for part in others:
+            found += mark
+            found.extend(pieces.split(part.replace(" ", _SPACE), skipped) if part else ())
+        return found
+
+    def encode(texts: list[str], keys: list[int]) -> _Runs:
         # Spaces in a row may form one piece.
-        split = [text.split(" ") if text and "  " not in text and text[0] != " " != text[-1] else None for text in texts]
-        learn({word for words in split if words for word in words})
-        found: list[bytes] = []
-        ends, letters, draws, places = [0], [], [], []
-        for text, words, key in zip(texts, split, keys):
-            if words:
-                for i, (word, draw) in enumerate(zip(words, _drawn([key], len(words), dropout).tolist())):
-                    plain, ids, own = known[word]
-                    if plain < 0:
-                        if plain == -1:
-                            ids = alone(word, [key, i + 1])
-                        else:  # a character that is no piece
-                            bits = iter(range(64))
-                            ids = array("i", pieces.split(_SPACE + word, lambda: draw >> next(bits) & 1)).tobytes()
-                    elif draw & plain:
-                        places.append(len(found))
-                        letters.append(own)
-                        draws.append(draw)
-                    found.append(ids)
-            elif text:
-                found.append(alone(text, [key]))
-            ends.append(len(found))
-        for i, ids in zip(places, merger.merge(letters, np.array(draws, np.uint64))[0]):
-            found[i] = ids
-        return [np.frombuffer(b"".join(found[a:b]), np.int32) for a, b in zip(ends, ends[1:])]
+        split = [(text.split(" ") if "  " not in text and text[0] != " " != text[-1] else [None]) if text else [] for text in texts]
+        words = list(chain.from_iterable(split))
+        known.learn(set(words))
+        place = np.fromiter(map(known.place.__getitem__, words), np.int64, len(words))
+        counts = np.array([len(x) for x in split], np.int64)
+        draws = np.concatenate([np.zeros(0, np.uint64), *[_drawn([key], len(x), dropout) for x, key in zip(split, keys) if x]])
+        varied = np.flatnonzero(draws & known.plain[place] != 0)
+        merged, _ = merger.merge(known.letters[place[varied]], draws[varied])
+        odd, owner, first = np.flatnonzero(known.long[place]), np.repeat(np.arange(len(texts)), counts), np.cumsum(counts) - counts
+        others = [alone(texts[text], [keys[text]]) if words[i] is None else alone(words[i], [keys[text], i - int(first[text]) + 1])
+                  for i, text in zip(odd.tolist(), owner[odd].tolist())]
+        every = known.ids + merged + _Runs.of(others)
+        place[varied] = len(known.plain) + np.arange(len(varied))
+        place[odd] = len(known.plain) + len(varied) + np.arange(len(odd))
+        ends = np.append(0, np.cumsum(every.size[place]))
+        return _spelled(_Runs(every.take(place), ends[first + counts] - ends[first]), spelling)
 
     return encode
 
@@ -265,9 +325,9 @@ def encode_with_dropout(docs: DataFrame, model_file: str, dropout: float = 0.1,
                 part = batch.slice(at, 1000)
                 texts = [t or "" for t in part.column(1).to_pylist()]
                 found = encode(texts, [xxhash.xxh64_intdigest(str(i), seed) for i in part.column(0).to_pylist()])
-                ends = np.append(0, np.cumsum([len(x) for x in found])).astype(np.int32)
-                same = [(pieces.decode(x.tolist()) if len(x) else "") == t for x, t in zip(found, texts)]
-                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found))),
+                ends = np.append(found.first, len(found.flat)).astype(np.int32)
+                same = [pieces.decode(found.flat[a:b].tolist()) == t for t, a, b in zip(texts, ends, ends[1:])]
+                yield pa.record_batch([part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(found.flat)),
                                        pa.array(same)], ["doc_id", "ids", "restored"])
 
     return docs.select("doc_id", "text").mapInArrow(run, f"doc_id {kind}, ids array<int>, restored boolean")
