@@ -102,3 +102,14 @@ def test_periods_open_and_close(spark):
     rated = summaries.with_rating(reviews_df(spark, [review(asin=None, overall=o, ingested_at=day(d)) for d, o in ((1, "1"), (3, "5"), (5, "x"), *[(8, "1")] * 60)]))
     got = sorted(map(tuple, moderation.anomaly_periods(rated).filter("rule = 'mean'").collect()))
     assert got == [("mean", None, dt.date(2026, 1, 1), dt.date(2026, 1, 3), 1), ("mean", None, dt.date(2026, 1, 8), None, 62)]
+
+
+def test_empty_tables_give_empty_results(spark, tmp_path):
+    none = _lines(spark, [])
+    assert feed_care.replay_quarantine(spark, none, f"{tmp_path}/replay").count() == 0
+    assert feed_care.rejected_lines(none).count() == 0
+    orders = feed_care.erasure_orders(spark.createDataFrame([], schemas.UPDATE_REQUESTS))
+    assert feed_care.erase_reviewers(orders, reviews_df(spark, []), {"lines": none}, f"{tmp_path}/erased").count() == 0
+    rated = summaries.with_rating(reviews_df(spark, []))
+    for job in (moderation.moderation_queue, moderation.product_complaint_words, moderation.anomaly_periods):
+        assert job(rated).count() == 0
