@@ -10,7 +10,9 @@ import re
 from array import array
 
 import numpy as np
+import pyarrow as pa
 import pytest
+import zstandard
 from pyspark.sql import functions as F
 
 from reviewflow.llm import (
@@ -85,6 +87,29 @@ def test_repeated_bytes_match_brute_force(docs, rows, widespread):
     assert sorted(got, key=str) == sorted(expected, key=str)
 
 
+def test_rows_between_blocks_and_buckets_stay_few():
+    assert all(repeated_passages._bucket_count(n) * 4 <= n + 3 for n in (200, 2500, 12500))
+    assert [repeated_passages._bucket_count(n) for n in (0, 1, 40)] == [1, 2, 32]
+
+
+def test_windows_are_matched_alike_in_one_suffix_array_and_in_many(monkeypatch):
+    draw = np.random.default_rng(3)
+    pieces = [draw.integers(97, 123, repeated_passages.WINDOW + 9).astype(np.uint8).tobytes() for _ in range(40)]
+    rows = []
+    for block in range(3):
+        own = draw.permutation(40)[:30]
+        column = lambda values, kind: np.array(values, kind).tobytes()
+        rows.append({"bucket": 0, "block": block, "pieces": zstandard.compress(b"".join(pieces[i] for i in own)),
+                     "counts": zstandard.compress(column([10] * 30, "<u4")), "slots": column(own * 6, np.uint8),
+                     "ids": column(own + 100 * block, np.int64)})
+    sent = pa.Table.from_pylist(rows)
+    whole = repeated_passages._match(sent).to_pylist()
+    monkeypatch.setattr(repeated_passages, "_SORTED", 300)
+    parted = repeated_passages._match(sent).to_pylist()
+    assert [zstandard.decompress(r["earliest"]) for r in whole] == [zstandard.decompress(r["earliest"]) for r in parted]
+    assert np.frombuffer(zstandard.decompress(parted[0]["earliest"]), np.int64).max() < 100
+
+
 def test_cleaned_texts_keep_rows_columns_and_whole_characters(docs, rows):
     found = repeated_passages.without_repeats(docs)
     assert found.columns == docs.columns and found.count() == len(rows)
