@@ -247,6 +247,22 @@ def test_random_tokens_stand_out_among_short_words(spark, count):
     assert all(s["end"] - s["start"] == 40 and s["kind"] == "random" for r in found for s in r["spans"])
 
 
+def test_ordinary_words_of_whole_texts_are_counted(spark):
+    rng = random.Random(4)
+    words = ["the", "Handle", "broke", "after", "three", "weeks", "feed", "a"]
+    # Made-up tokens that aren't ordinary words.
+    texts = [" ".join(rng.choices([*words, "x9", "USB", "é", "light_use"], k=k)) for k in (0, 3, 40, 900)] + [None, "feed " * 30]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    pieces = []
+    for text in texts:
+        run = "".join(w for w in (text or "").split() if w in words)
+        pieces += [run[at:at + n] for n in (20, 24, 32, 48, 96) for at in range(0, len(run) - n + 1, n)]
+    tokens = spark.createDataFrame([([(0, 1, piece)],) for piece in pieces], "tokens array<struct<start: bigint, end: bigint, text: string>>")
+    expected = secret_scan._scored(tokens).selectExpr("inline(tokens)").groupBy("band", "step").count().collect()
+    got = secret_scan.ordinary_text(docs).groupBy("band", "step").agg(F.sum("texts")).collect()
+    assert sorted(map(tuple, got)) == sorted(map(tuple, expected)) and len(pieces) > 300
+
+
 def test_merge_dropout_restores_texts_and_varies(docs, rows):
     from sentencepiece import SentencePieceProcessor
 
