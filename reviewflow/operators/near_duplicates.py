@@ -16,6 +16,10 @@
 
 Each round has four times as many pivots as the one before, so the number of
 rounds grows with the logarithm of a bucket's size at worst.
+
+A text has far more shingles than its size in the files suggests.  Joins are
+therefore told to sort and merge, or Spark takes these tables for small ones and
+sends them whole through the driver.
 """
 
 from __future__ import annotations
@@ -40,7 +44,7 @@ def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
     """``(doc, bucket)``: texts with similarity >= ``threshold`` share a bucket or more."""
     each = texts.select("doc", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
     shared = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("texts")).filter("texts > 1")
-    ranked = (each.join(shared, "shingle").groupBy("doc", "size")
+    ranked = (each.join(shared.hint("merge"), "shingle").groupBy("doc", "size")
               .agg(F.sort_array(F.collect_list(F.struct("texts", "shingle"))).alias("common")))
     # A similar text lacks fewer than this many; those that no other text has are the rarest, and count first.
     needed = F.ceil(F.col("size") * threshold - 1e-9)
@@ -52,13 +56,13 @@ def _buckets(texts: DataFrame, threshold: float) -> DataFrame:
 def _split(sides: DataFrame, compared: DataFrame, threshold: float) -> DataFrame:
     """The texts left in each bucket, split where distances to a pivot leave a gap that no similar pair spans."""
     step = F.floor((1 - F.col("common") / F.col("union")) * STEPS).cast("int")
-    placed = sides.join(compared.select("a", "b", step.alias("step")), ["a", "b"]).withColumn("bit", F.expr("shiftleft(1L, step)"))
+    placed = sides.join(compared.select("a", "b", step.alias("step")).hint("merge"), ["a", "b"]).withColumn("bit", F.expr("shiftleft(1L, step)"))
     seen = placed.groupBy("bucket", "a").agg(F.bit_or("bit").alias("seen"))
     reach = math.ceil((1 - threshold) * STEPS) + 1
     followed = reduce(lambda x, y: x.bitwiseOR(y), [F.shiftright("seen", i) for i in range(1, reach + 1)])
     ends = F.col("seen").bitwiseAND(F.bitwise_not(followed))
     part = F.bit_count(ends.bitwiseAND(F.col("bit") - 1))
-    return (placed.filter("not pivot").join(seen, ["bucket", "a"])
+    return (placed.filter("not pivot").join(seen.hint("merge"), ["bucket", "a"])
             .groupBy("bucket", "b").agg(F.bit_xor(F.xxhash64("a", part)).alias("parts"))
             .select(F.col("b").alias("doc"), F.xxhash64("bucket", "parts").alias("bucket")))
 
@@ -71,21 +75,21 @@ def _links(texts: DataFrame, threshold: float) -> DataFrame:
     while True:
         placed = members.withColumn("group", F.col("doc"))
         if groups is not None:
-            placed = members.join(groups.withColumnRenamed("node", "doc"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
+            placed = members.join(groups.withColumnRenamed("node", "doc").hint("merge"), "doc", "left").withColumn("group", F.coalesce("group", "doc"))
         clusters = placed.groupBy("bucket", "group").agg(F.min("doc").alias("a"), F.count(F.lit(1)).alias("n"))
         several = clusters.groupBy("bucket").agg(F.count(F.lit(1)).alias("clusters")).filter("clusters > 1").select("bucket")
         largest = F.row_number().over(Window.partitionBy("bucket").orderBy(F.desc("n"), "a"))
-        chosen = (clusters.join(several, "bucket", "left_semi").withColumn("place", largest).filter(F.col("place") <= pivots)
+        chosen = (clusters.join(several.hint("merge"), "bucket", "left_semi").withColumn("place", largest).filter(F.col("place") <= pivots)
                   .select("bucket", "a").checkpoint())
         if chosen.isEmpty():
             return found
         own = chosen.select("bucket", F.col("a").alias("doc"), F.lit(True).alias("pivot"))
-        sides = (members.join(own, ["bucket", "doc"], "left").fillna(False, ["pivot"]).withColumnRenamed("doc", "b")
-                 .join(chosen, "bucket").filter("a <> b"))
+        sides = (members.join(own.hint("merge"), ["bucket", "doc"], "left").fillna(False, ["pivot"]).withColumnRenamed("doc", "b")
+                 .join(chosen.hint("merge"), "bucket").filter("a <> b"))
         common = F.size(F.array_intersect("x", "y"))
         compared = (sides.select("a", "b").distinct()
-                    .join(texts.select(F.col("doc").alias("a"), F.col("shingles").alias("x")), "a")
-                    .join(texts.select(F.col("doc").alias("b"), F.col("shingles").alias("y")), "b")
+                    .join(texts.select(F.col("doc").alias("a"), F.col("shingles").alias("x")).hint("merge"), "a")
+                    .join(texts.select(F.col("doc").alias("b"), F.col("shingles").alias("y")).hint("merge"), "b")
                     .select("a", "b", common.alias("common"), (F.size("x") + F.size("y") - common).alias("union")).checkpoint())
         found = found.unionByName(compared.filter(F.col("common") >= threshold * F.col("union")).select("a", "b"))
         groups = linked_groups(found)
@@ -112,7 +116,7 @@ def near_duplicate_reviews(reviews: DataFrame, threshold: float = 0.8, words: in
     texts = grams.filter(F.size("g") > 0).select("doc", F.array_distinct(F.transform(
         "g", lambda g: F.xxhash64(g))).alias("shingles")).checkpoint()
     groups = linked_groups(_links(texts, threshold)).select(F.col("node").alias("text_id"), "group")
-    placed = (keyed.drop("k").distinct().join(groups, "text_id", "left")
+    placed = (keyed.drop("k").distinct().join(groups.hint("merge"), "text_id", "left")
               .select(*REVIEW, "text_id", F.coalesce("group", "text_id").alias("cluster_id")))
     sizes = placed.groupBy("cluster_id").agg(F.count(F.lit(1)).alias("cluster_reviews")).filter("cluster_reviews > 1")
-    return placed.join(sizes, "cluster_id").select(*REVIEW, "text_id", "cluster_id", "cluster_reviews")
+    return placed.join(sizes.hint("merge"), "cluster_id").select(*REVIEW, "text_id", "cluster_id", "cluster_reviews")

@@ -103,3 +103,10 @@ def test_long_chains_form_one_group(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     got = {r["node"]: r["group"] for r in linked_groups(links).collect()}
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100}
+
+
+def test_tables_of_shingles_are_never_sent_whole_through_the_driver(spark):
+    # Tables as small as this one are broadcast unless the join forbids it.
+    texts = spark.range(200).selectExpr("id AS doc", "transform(sequence(id, id + 40), x -> xxhash64(x)) AS shingles")
+    plan = near_duplicates._buckets(texts, 0.8)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
