@@ -2,6 +2,7 @@
 
 import math
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import functions as F
 
@@ -61,3 +62,20 @@ def test_recommendations_skip_reviewed_products_and_rank_by_score(spark, data_di
     assert per.filter(F.col("n") < 5).count() == 0
     usable = rated.filter("rating BETWEEN 1 AND 5 AND coalesce(asin, '') <> '' AND coalesce(reviewerID, '') <> ''")
     assert per.count() == usable.select("reviewerID").distinct().count()
+
+
+def test_best_items_match_brute_force_over_many_blocks(spark, monkeypatch):
+    monkeypatch.setattr(recommend, "USER_BLOCK", 40)
+    monkeypatch.setattr(recommend, "ITEM_BLOCK", 9000)
+    rng = np.random.default_rng(3)
+    users, items = rng.normal(size=(90, 4)).astype("float32"), (rng.normal(size=(20000, 4)) * rng.gamma(1, size=(20000, 1))).astype("float32")
+    top = [4 if i % 3 else 1024 for i in range(90)]
+    own = spark.createDataFrame([(i, top[i], v.tolist()) for i, v in enumerate(users)], "uid int, top int, features array<float>")
+    others = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(items)], "iid int, features array<float>")
+    found = {}
+    for r in recommend.best_items(own, others).collect():
+        found.setdefault(r["uid"], {})[r["iid"]] = r["score"]
+    scores = users @ items.T
+    for i, k in enumerate(top):
+        assert set(np.argsort(-scores[i])[:k].tolist()) <= set(found[i])
+        assert len(found[i]) == 3 * k and all(abs(scores[i, j] - s) < 1e-4 for j, s in found[i].items())
