@@ -10,6 +10,9 @@ from reviewflow.functions.text import text_key, words
 from reviewflow.functions.times import utc_day
 from reviewflow.operators import anomalies, duplicates, overlap, summaries
 
+#: Reviews whose words are counted within one task.
+REVIEWS_EACH = 8192
+
 
 def moderation_queue(rated: DataFrame, rating: str = "rating") -> DataFrame:
     """Reviewers with signs of dishonest reviewing, and the evidence for each.
@@ -46,6 +49,10 @@ def product_complaint_words(rated: DataFrame, rating: str = "rating", k: int = 1
     who use it; people count, not rows.  Only words with at least
     ``min_reviewers`` bad reviewers and a larger bad share compete, by the
     difference of the shares and then by the word.
+
+    A product's reviews are brought together before they are split into words,
+    so rare words are dropped where they are counted.  Only products with too
+    many reviews for one task are dealt out by reviewer and added up again.
     """
     r = F.col(rating)
     bad, good = r.isin(1, 2), r.isin(4, 5)
@@ -56,12 +63,18 @@ def product_complaint_words(rated: DataFrame, rating: str = "rating", k: int = 1
         own = rows.groupBy(*key, "reviewerID").agg(F.max("bad").alias("bad"), F.max("good").alias("good"))
         return own.groupBy(*key).agg(F.sum("bad").alias("bad"), F.sum("good").alias("good"))
 
-    used = judged.select("asin", "reviewerID", "bad", "good", F.explode(F.array_distinct(words("reviewText"))).alias("word"))
+    crowded = (judged.groupBy("asin").agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > REVIEWS_EACH)
+               .select("asin", F.ceil(F.col("n") / REVIEWS_EACH).alias("blocks")))
+    dealt = (judged.join(crowded, "asin", "left").fillna(1, ["blocks"]).withColumn("block", F.pmod(F.xxhash64("reviewerID"), "blocks"))
+             .repartition(rated.count() // REVIEWS_EACH + 1, "asin", "block"))
+    each = dealt.select("asin", "block", "blocks", "reviewerID", "bad", "good", F.explode(F.array_distinct(words("reviewText"))).alias("word"))
+    used = (people(each, "asin", "block", "blocks", "word").filter((F.col("blocks") > 1) | (F.col("bad") >= min_reviewers))
+            .groupBy("asin", "word").agg(F.sum("bad").alias("bad"), F.sum("good").alias("good")))
     everyone = people(judged, "asin").filter(F.col("bad") >= min_reviewers).select("asin", F.col("bad").alias("all_bad"), F.greatest("good", F.lit(1)).alias("all_good"))
     # Shares of one product have the same denominators, so whole numbers tell their order exactly.
     lead = F.col("bad") * F.col("all_good") - F.col("good") * F.col("all_bad")
     rank = F.row_number().over(Window.partitionBy("asin").orderBy(F.desc("lead"), "word"))
-    return (people(used, "asin", "word").filter(F.col("bad") >= min_reviewers).join(everyone, "asin").withColumn("lead", lead).filter("lead > 0")
+    return (used.filter(F.col("bad") >= min_reviewers).join(everyone, "asin").withColumn("lead", lead).filter("lead > 0")
             .withColumn("rank", rank).filter(F.col("rank") <= k)
             .select("asin", "rank", "word", F.col("bad").alias("bad_reviewers"), (F.col("bad") / F.col("all_bad")).alias("bad_share"),
                     (F.col("good") / F.col("all_good")).alias("good_share")))
