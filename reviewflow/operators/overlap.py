@@ -3,7 +3,9 @@
 Comparing all pairs behind one common thing would take the square of its
 popularity.  But of two things in common, one is less popular than the other.
 So every member's most popular thing can stay out when pairs are looked for,
-and is only looked up for the pairs that were found.  A thing that is still
+and is only looked up for the pairs that were found.  Of two members' most
+popular things one is enough: who had the more popular one as well would have
+it as their own.  A thing that is still
 common is dealt out in blocks, so that no task gets all of its pairs.
 """
 
@@ -24,7 +26,10 @@ def _near(one: str, other: str, band: int | None) -> Column:
 
 
 def _met(links: DataFrame, band: int | None) -> DataFrame:
-    """``(a, b, thing)`` with ``a < b`` for members that share the thing, at most ``band`` apart in time."""
+    """``(a, b, thing, top)`` with ``a < b`` for members that share the thing, at most ``band`` apart in time.
+
+    ``top`` is the smaller of both members' own.
+    """
     bucket = F.lit(0) if band is None else F.floor(F.col("at") / band)
     around = (0,) if band is None else (-1, 0, 1)
     left = links.withColumn("bucket", bucket)
@@ -34,10 +39,11 @@ def _met(links: DataFrame, band: int | None) -> DataFrame:
     own = lambda c: F.pmod(F.xxhash64(c), F.col("blocks"))
     split = lambda rows: rows.join(blocks, ["thing", "bucket"], "left").fillna(1, ["blocks"])
     every = F.sequence(F.lit(0).cast("long"), F.col("blocks").cast("long") - 1)
-    ones = (split(left).select("thing", "bucket", F.col("member").alias("a"), F.col("at").alias("at_a"), own("member").alias("i"), F.explode(every).alias("j")))
+    ones = (split(left).select("thing", "bucket", F.col("member").alias("a"), F.col("at").alias("at_a"), F.col("top").alias("top_a"), own("member").alias("i"), F.explode(every).alias("j")))
     right = links.withColumn("bucket", F.explode(F.array(*[bucket + k for k in around])))
-    others = (split(right).select("thing", "bucket", F.col("member").alias("b"), F.col("at").alias("at_b"), own("member").alias("j"), F.explode(every).alias("i")))
-    return ones.join(others, ["thing", "bucket", "i", "j"]).where((F.col("a") < F.col("b")) & _near("at_a", "at_b", band)).select("a", "b", "thing")
+    others = (split(right).select("thing", "bucket", F.col("member").alias("b"), F.col("at").alias("at_b"), F.col("top").alias("top_b"), own("member").alias("j"), F.explode(every).alias("i")))
+    return (ones.join(others, ["thing", "bucket", "i", "j"]).where((F.col("a") < F.col("b")) & _near("at_a", "at_b", band))
+            .select("a", "b", "thing", F.least("top_a", "top_b")["thing"].alias("top")))
 
 
 def pairs_with_two_in_common(links: DataFrame, band: int | None = None) -> DataFrame:
@@ -50,22 +56,15 @@ def pairs_with_two_in_common(links: DataFrame, band: int | None = None) -> DataF
     links = links if band is not None else links.withColumn("at", F.lit(0))
     links = stored(links.where("member IS NOT NULL AND thing IS NOT NULL AND at IS NOT NULL").select("member", "thing", "at").distinct(), "links")
     popular = links.groupBy("thing").agg(F.count(F.lit(1)).alias("n"))
-    most = stored(links.join(popular, "thing").groupBy("member").agg(F.max_by("thing", F.struct("n", "thing")).alias("top")), "most-popular")
-    rest = links.join(most, "member").where("thing <> top").select("member", "thing", "at")
-    met = _met(rest, band)
-    met = met if band is None else met.distinct()
-    pairs = stored(met.groupBy("a", "b").agg(F.count(F.lit(1)).alias("shared")), "pairs")
-    both = []
-    for one, other in (("a", "b"), ("b", "a")):
-        top = most.select(F.col("member").alias(one), F.col("top").alias("thing"))
-        mine, yours = (links.select(F.col("member").alias(c), "thing", F.col("at").alias(f"at_{c}")) for c in (one, other))
-        found = pairs.select("a", "b").join(top, one).join(yours, [other, "thing"])
-        if band is not None:
-            found = found.join(mine, [one, "thing"]).where(_near("at_a", "at_b", band))
-        both.append(found.select("a", "b", "thing"))
-    more = both[0].union(both[1]).distinct().groupBy("a", "b").agg(F.count(F.lit(1)).alias("more"))
-    return (pairs.join(more, ["a", "b"], "left").select("a", "b", (F.col("shared") + F.coalesce("more", F.lit(0))).alias("shared"))
-            .where("shared >= 2"))
+    most = links.join(popular, "thing").groupBy("member").agg(F.max(F.struct("n", "thing")).alias("top"))
+    rest = stored(links.join(most, "member").where("thing <> top.thing"), "less-popular")
+    # Dealt out by pair first, so that repeated meetings and the count need no further shuffle.
+    met = _met(rest, band).repartition("a", "b").distinct()
+    pairs = stored(met.groupBy("a", "b", "top").agg(F.count(F.lit(1)).alias("shared")), "pairs")
+    mine, yours = (links.select(F.col("member").alias(c), F.col("thing").alias("top"), F.col("at").alias(f"at_{c}")) for c in ("a", "b"))
+    more = pairs.join(mine, ["a", "top"]).join(yours, ["b", "top"]).where(_near("at_a", "at_b", band))
+    several = pairs.where("shared >= 2").select("a", "b", "shared").union(more.select("a", "b", F.col("shared") + 1))
+    return several.groupBy("a", "b").agg(F.max("shared").alias("shared"))
 
 
 def _named(reviews: DataFrame) -> DataFrame:
