@@ -9,7 +9,7 @@ by field with NULL lowest, which is exactly the tie-break order wanted.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reviewflow.functions.text import normalize_name, text_key, trim_ascii
@@ -56,16 +56,28 @@ def earliest_per_key(df: DataFrame, ts: str = "ingested_at", key=REVIEW_KEY) ->
     return _latest_per_key(df, ts, newest=False, key=key)
 
 
-def copied_review_texts(reviews: DataFrame, min_chars: int = 20) -> DataFrame:
-    """Normalised texts of at least ``min_chars`` characters posted by several reviewers."""
-    k = text_key(F.col("reviewText"))
+def text_digest(key: Column | str) -> Column:
+    """SHA-256 of a comparison key, as 32 bytes: stands for the text where only equality matters."""
+    return F.unhex(F.sha2(key, 256))
+
+
+def copied_review_texts(reviews: DataFrame, min_chars: int = 20, digests: bool = False) -> DataFrame:
+    """Normalised texts of at least ``min_chars`` characters posted by several reviewers.
+
+    With ``digests``, each text's ``text_digest`` is returned in its place, so
+    that no text is moved between tasks.
+    """
     base = (reviews.filter(F.coalesce(F.col("reviewerID"), F.lit("")) != "")
-            .select(k.alias("text_key"), "reviewerID"))
+            .select(text_key(F.col("reviewText")).alias("text_key"), "reviewerID"))
+    shown, length = "text_key", F.length("text_key")
+    if digests:
+        base = base.select(text_digest("text_key").alias("text_digest"), length.alias("_chars"), "reviewerID")
+        shown, length = "text_digest", F.col("_chars")
     # The length test is an aggregate so it is evaluated on the computed key,
     # not pushed below the projection where the key would be computed twice.
-    return (base.groupBy("text_key")
+    return (base.groupBy(shown)
             .agg(F.count_distinct("reviewerID").alias("reviewers"), F.count(F.lit(1)).alias("rows"),
-                 F.max(F.length("text_key")).alias("_len"))
+                 F.max(length).alias("_len"))
             .filter((F.col("reviewers") >= 2) & (F.col("_len") >= min_chars))
             .drop("_len"))
 

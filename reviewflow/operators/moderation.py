@@ -29,8 +29,8 @@ def moderation_queue(rated: DataFrame, rating: str = "rating") -> DataFrame:
 
     named = rated.filter("reviewerID <> ''")
     one = F.lit(1)
-    texts = named.select("reviewerID", text_key("reviewText").alias("text_key")).distinct()
-    copied = texts.join(duplicates.copied_review_texts(rated).select("text_key"), "text_key", "left_semi")
+    texts = named.select("reviewerID", duplicates.text_digest(text_key("reviewText")).alias("text_digest")).distinct()
+    copied = texts.join(duplicates.copied_review_texts(rated, digests=True).select("text_digest"), "text_digest", "left_semi")
     pairs = overlap.coordinated_reviewers(rated)
     found = (evidence(summaries.uniform_raters(rated, rating), "reviewerID", uniform_ratings=F.col("ratings"))
              .unionByName(evidence(copied, "reviewerID", copied_texts=one))

@@ -1,6 +1,7 @@
 """Broken landing lines, reviews saved from them, repeated files and erasure, on rows made up for the tests."""
 
 import datetime as dt
+import hashlib
 import json
 import random
 
@@ -8,7 +9,7 @@ import pytest
 
 from helpers import review, reviews_df
 from reviewflow import schemas
-from reviewflow.operators import moderation, summaries
+from reviewflow.operators import duplicates, moderation, summaries
 from reviewflow.plans import feed_care
 from reviewflow.sources.json_text import fault, leading_objects
 
@@ -124,3 +125,15 @@ def test_complaint_words_of_crowded_products(spark, monkeypatch):
         monkeypatch.setattr(moderation, "REVIEWS_EACH", size)
         found.append(sorted(map(tuple, moderation.product_complaint_words(rated).collect())))
     assert found[0] == found[1] and {r[0] for r in found[0]} >= {"A", "B0"}
+
+
+def test_copied_texts_are_compared_by_digest(spark):
+    long = "the same made-up praise for every product. " * 50
+    rows = reviews_df(spark, [review(asin="A", reviewerID="U1", reviewText=long), review(asin="B", reviewerID="U2", reviewText=long.upper()),
+                              review(asin="C", reviewerID="U3", reviewText="short"), review(asin="D", reviewerID="U4", reviewText="short"),
+                              review(asin="E", reviewerID="U5", reviewText=None), review(asin="F", reviewerID="U6", reviewText=None)])
+    by_text = duplicates.copied_review_texts(rows).collect()
+    by_digest = duplicates.copied_review_texts(rows, digests=True).collect()
+    assert len(by_text) == 1 and [(bytes(r[0]), *r[1:]) for r in by_digest] == [(hashlib.sha256(r[0].encode()).digest(), *r[1:]) for r in by_text]
+    queue = moderation.moderation_queue(summaries.with_rating(rows)).collect()
+    assert sorted((r["reviewerID"], r["copied_texts"]) for r in queue) == [("U1", 1), ("U2", 1)]
