@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from reviewflow.operators.duplicates import REVIEW_KEY, TIE_BREAK
-from reviewflow.plans.storage import VersionedTable
+from reviewflow.plans.storage import VersionedTable, stored
 
+#: Requests that one task takes its cases through, all cases together.
+STEPS_EACH = 250_000
 _INT = re.compile(r"[+-]?[0-9]+", re.ASCII)
 _INT_RANGE = {T.IntegerType: 2 ** 31, T.LongType: 2 ** 63, T.ShortType: 2 ** 15, T.ByteType: 2 ** 7}
 
@@ -119,9 +121,11 @@ def apply_requests(store: DataFrame, requests: DataFrame, new_columns: dict[str,
     Returns ``(updated_rows, refused_requests)``.  Requests meet the rows by
     joins on the columns they filter on.  Rows that meet the same requests
     with the same values share one case; what its requests do in order is
-    worked out once and joined back.  Requests that filter on a column which
-    others change can't be joined beforehand: every case goes through all of
-    them, so they should be few.
+    worked out once and joined back.  Where several requests pick the same
+    rows for good and set the same column, only the last one is looked at.
+    Requests that filter on a column which others change can't be joined
+    beforehand: every case goes through all of them, so the cases are dealt
+    out to as many tasks as that work needs.
     """
     for name, dtype in (new_columns or {}).items():
         if name not in store.columns:
@@ -138,6 +142,9 @@ def apply_requests(store: DataFrame, requests: DataFrame, new_columns: dict[str,
     if not changed:
         return store, refused
     request = F.struct("requested_at", "request_id", "filter_column", "filter_value", "update_column", "update_value")
+    # What no request filters on isn't read in between, so its last value is enough.
+    between = F.when(F.col("filter_column").isin(moving) | F.col("update_column").isin(moving), request)
+    good = good.groupBy("filter_column", "filter_value", "update_column", between.alias("_between")).agg(F.max(request).alias("_last")).select("_last.*")
     groups = {c: good.where(F.col("filter_column") == c).groupBy(F.struct(F.col("filter_value").alias("v")).alias(f"_key_{c}"))
               .agg(F.collect_list(request).alias(f"_of_{c}")) for c in fixed}
     keyed = store.select("*", *[F.col(c).cast("string").alias(f"_now_{c}") for c in moving],
@@ -145,10 +152,13 @@ def apply_requests(store: DataFrame, requests: DataFrame, new_columns: dict[str,
     for c in fixed:
         keyed = keyed.join(groups[c].select(f"_key_{c}"), F.col(f"_own_{c}") == F.col(f"_key_{c}"), "left").drop(f"_own_{c}")
     keys = [*[f"_now_{c}" for c in moving], *[f"_key_{c}" for c in fixed]]
-    cases = keyed.select(*keys).distinct()
+    cases = stored(keyed.select(*keys).distinct(), "update-cases")
+    unsettled = good.where(F.col("filter_column").isin(moving))
+    tasks = cases.count() * (unsettled.count() + 1) // STEPS_EACH + 1
     for c in fixed:
         cases = cases.join(groups[c], f"_key_{c}", "left")
-    always = good.where(F.col("filter_column").isin(moving)).agg(F.collect_list(request).alias("_of"))
+    cases = cases.repartition(tasks, *keys)
+    always = unsettled.agg(F.collect_list(request).alias("_of"))
     none = F.array().cast(always.schema["_of"].dataType)
     queue = F.array_sort(F.concat("_of", *[F.coalesce(f"_of_{c}", none) for c in fixed]))
     cell = lambda was, value: F.struct(was.alias("set"), value.cast("string").alias("value"))

@@ -69,6 +69,18 @@ def test_queued_requests_equal_single_updates_in_order(spark):
     assert {r["request_id"] for r in refused.collect()} == bad and bad
 
 
+def test_cases_of_queued_requests_are_dealt_out_by_their_work(spark, monkeypatch):
+    monkeypatch.setattr(store_ops, "STEPS_EACH", 10)
+    store = cleaning.clean_reviews(reviews_df(spark, [review(asin=f"A{i}", verified=i % 2 == 0, summary="x") for i in range(20)]))
+    rows = [(2 * i, DAY, "ops", "asin", f"A{i}", "verified", "true") for i in range(20)] + [(2 * i + 1, DAY, "ops", "verified", "true", "summary", f"s{i}") for i in range(19)]
+    requests = spark.createDataFrame(rows, "request_id long, requested_at timestamp, requested_by string, filter_column string, filter_value string, "
+                                           "update_column string, update_value string")
+    got, _ = store_ops.apply_requests(store, requests)
+    # Twenty cases go through nineteen requests each.
+    assert "REPARTITION_BY_NUM" in got._jdf.queryExecution().toString()
+    assert {r["asin"]: (r["verified"], r["summary"]) for r in got.collect()} == {f"A{i}": (True, "s18" if i < 19 or i % 2 == 0 else "x") for i in range(20)}
+
+
 def test_versions_follow_each_other_and_end_in_what_the_store_keeps(spark, data_dir):
     root = str(data_dir / "sf0.01")
     history = jobs.review_version_history(spark, root).collect()
