@@ -263,6 +263,20 @@ def test_ordinary_words_of_whole_texts_are_counted(spark):
     assert sorted(map(tuple, got)) == sorted(map(tuple, expected)) and len(pieces) > 300
 
 
+def test_secrets_are_found_without_python_workers(spark):
+    # Made-up text; its capitals repeat within a piece, and some pieces hold only letters from a to f.
+    texts = ["Anna And Adam Ate All Apples " * 9, "Faded facade " * 12, "decade " * 40, "", None]
+    docs = spark.createDataFrame([(t,) for t in texts], "text string").coalesce(1)
+    for found in (secret_scan.ordinary_text(docs), secret_scan.redact(docs)):
+        plan = found._jdf.queryExecution().executedPlan().toString()
+        assert "InArrow" not in plan and "InPandas" not in plan and "Python" not in plan
+    runs = ["".join((t or "").split()) for t in texts]
+    pieces = [run[at:at + n] for run in runs for n in (20, 24, 32, 48, 96) for at in range(0, len(run) - n + 1, n)]
+    tokens = spark.createDataFrame([([(0, 1, piece)],) for piece in pieces], "tokens array<struct<start: bigint, end: bigint, text: string>>")
+    expected = secret_scan._scored(tokens).selectExpr("inline(tokens)").groupBy("band", "step").count().collect()
+    assert sorted(map(tuple, secret_scan.ordinary_text(docs).collect())) == sorted(map(tuple, expected))
+
+
 def test_merge_dropout_restores_texts_and_varies(docs, rows):
     from sentencepiece import SentencePieceProcessor
 
