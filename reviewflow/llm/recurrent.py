op11_toxicity: known words are looked up without copying their table

Symptom: Scoring texts takes more CPU the more different words a task has seen.
Evidence: A profile shows a quarter of the time in copying the whole table of known words, twice for every 1024 windows.
Fix: The table is kept by gate, as the recurrent layer reads it, so a batch takes only the rows it needs; gates are worked out in place.
Effect: at 0.6 GB of input CPU 733 -> 578 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.82 -> 1.82 GB, longest task 51 -> 38 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 6236 -> 4420 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 18.21 -> 18.21 GB, longest task 134 -> 96 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 303 -> 290 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.54 GB, longest task 17 -> 15 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -42,12 +42,18 @@ def _codes(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return codes, lengths, np.array([zlib.crc32(w.encode("utf-8", "surrogatepass")) % _WORDS for w in words])
 
 
+def _apart(columns: np.ndarray, units: int) -> np.ndarray:
+    """``columns(row, gate and unit)`` as ``(gate, row, unit)``, so that each gate is worked out in one piece of memory."""
+    return np.ascontiguousarray(columns.reshape(len(columns), -1, units).swapaxes(0, 1))
+
+
 class _Layer:
     """Gated recurrent units over sequences of rows of a table, in both directions, pooled by attention.
 
-    The table's rows hold the inputs' share of all gates, first those of the
-    way on, then those of the way back.  Sequences stand in columns, longest
-    first, so that each step works on the first few of them alone.
+    The table ``(gate, row, unit)`` holds the inputs' share of all gates, first
+    those of the way on, then those of the way back.  It may be far larger than
+    what one call looks up, so it is never copied.  Sequences stand in columns,
+    longest first, so that each step works on the first few of them alone.
     """
 
     def __init__(self, weights: dict[str, np.ndarray], name: str):
@@ -61,29 +67,31 @@ class _Layer:
         live = np.searchsorted(-lengths, -np.arange(places), side="left").tolist()
         states, kept = np.zeros((places, count, 2 * units), np.float32), {}
         for side, way in enumerate(("on", "back")):
-            u, h = w[f"{name}_{way}"], np.zeros((count, units), np.float32)
-            shares = np.ascontiguousarray(table[:, side * 3 * units:(side + 1) * 3 * units])
+            u, h = _apart(w[f"{name}_{way}"], units), np.zeros((count, units), np.float32)
+            shares = table[side * 3:(side + 1) * 3]
             for t in range(places) if not side else range(places - 1, -1, -1):
                 n = live[t]
-                before, share = h[:n], shares[ids[t, :n]]
+                before, share = h[:n], shares.take(ids[t, :n], axis=1)
                 own = before @ u
-                gates = _sigmoid(share[:, :2 * units] + own[:, :2 * units])
-                update, reset = gates[:, :units], gates[:, units:]
-                new = np.tanh(share[:, 2 * units:] + reset * own[:, 2 * units:])
+                share[:2] += own[:2]
+                update, reset = _sigmoid(share[:2])
+                new = np.tanh(share[2] + reset * own[2])
                 if keep:
-                    kept[way, t] = before.copy(), gates, own[:, 2 * units:], new
-                h[:n] = new + update * (before - new)
-                states[t, :n, side * units:(side + 1) * units] = h[:n]
+                    kept[way, t] = before.copy(), update, reset, own[2], new
+                before -= new
+                before *= update
+                before += new
+                states[t, :n, side * units:(side + 1) * units] = before
         score = np.where(np.arange(places)[:, None] < lengths, states @ w[f"{name}_look"], np.float32(-1e9))
         share = np.exp(score - score.max(axis=0))
         share /= share.sum(axis=0)
         pooled = (states * share[:, :, None]).sum(axis=0)
         if keep:
-            self.kept = kept, states, share, live, pooled, ids, len(table)
+            self.kept = kept, states, share, live, pooled, ids, table.shape[1]
         return pooled
 
     def backward(self, slope: np.ndarray, slopes: dict[str, np.ndarray]) -> np.ndarray:
-        """Slopes of the table, from those of the pooled vectors; adds those of the layer's weights to ``slopes``."""
+        """Slopes of the table as ``(row, gate and unit)``, from those of the pooled vectors; adds those of the layer's weights to ``slopes``."""
         w, name = self.weights, self.name
         kept, states, share, live, pooled, ids, rows = self.kept
         units = w[f"{name}_on"].shape[0]
@@ -97,8 +105,7 @@ class _Layer:
             flow = np.zeros((ids.shape[1], units), np.float32)
             for t in range(len(live) - 1, -1, -1) if not side else range(len(live)):
                 n = live[t]
-                h, gates, own, new = kept[way, t]
-                update, reset = gates[:, :units], gates[:, units:]
+                h, update, reset, own, new = kept[way, t]
                 step = flow[:n] + below[t, :n, side * units:(side + 1) * units]
                 inner = step * (1 - update) * (1 - new * new)
                 mine = np.concatenate([step * (h - new) * update * (1 - update), inner * own * reset * (1 - reset), inner], axis=1)
@@ -135,17 +142,17 @@ class Classifier:
         self.char, self.word = _Layer(weights, "char"), _Layer(weights, "word")
 
     def project(self, words: list[str], keep: bool = False) -> np.ndarray:
-        """Each word's share of the second layer's gates, whatever stands around it; ``words`` go longest first."""
+        """Each word's share of the second layer's gates, as ``(gate, word, unit)``, whatever stands around it; ``words`` go longest first."""
         w = self.weights
         codes, lengths, own = _codes(words)
-        table = w["chars"] @ w["char_in"] + w["char_bias"]
+        table = _apart(w["chars"] @ w["char_in"] + w["char_bias"], _CHAR_UNITS)
         both = np.concatenate([self.char.forward(table, codes, lengths, keep), w["words"][own]], axis=1)
         if keep:
             self.kept = own, both
-        return both @ w["word_in"] + w["word_bias"]
+        return _apart(both @ w["word_in"] + w["word_bias"], _UNITS)
 
     def windows(self, projected: np.ndarray, places: np.ndarray, lengths: np.ndarray, keep: bool = False) -> np.ndarray:
-        """Log odds of each window, longest first; ``places(place, window)`` are rows of ``projected``."""
+        """Log odds of each window, longest first; ``places(place, window)`` are words of ``projected``."""
         pooled = self.word.forward(projected, places, lengths, keep)
         if keep:
             self.pooled = pooled
@@ -171,7 +178,7 @@ class Scorer:
     def __init__(self, model: Classifier, remembered: int = 150_000):
         self.model, self.remembered = model, remembered
         self.known: dict[str, int] = {}
-        self.rows = np.empty((0, 6 * _UNITS), np.float32)
+        self.rows = np.empty((6, 0, _UNITS), np.float32)
 
     def _ids(self, words: list[str]) -> np.ndarray:
         new = set(words).difference(self.known)
@@ -179,11 +186,11 @@ class Scorer:
             self.known.clear()
             new = set(words)
         ordered, start = sorted(new, key=len, reverse=True), len(self.known)
-        if start + len(new) > len(self.rows):
-            self.rows = np.concatenate([self.rows[:start], np.empty((start // 2 + len(new), 6 * _UNITS), np.float32)])
+        if start + len(new) > self.rows.shape[1]:
+            self.rows = np.concatenate([self.rows[:, :start], np.empty((6, start // 2 + len(new), _UNITS), np.float32)], axis=1)
         for i in range(0, len(ordered), 4096):
             part = ordered[i:i + 4096]
-            self.rows[start + i:start + i + len(part)] = self.model.project(part)
+            self.rows[:, start + i:start + i + len(part)] = self.model.project(part)
         self.known.update(zip(ordered, range(start, start + len(ordered))))
         return np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
 

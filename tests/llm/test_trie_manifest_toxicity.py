@@ -6,6 +6,7 @@ All chats, documents, labels and alterations here are made up for the tests.
 import hashlib
 import random
 import re
+import tracemalloc
 
 import numpy as np
 import pytest
@@ -139,6 +140,18 @@ def test_windows_score_alike_alone_and_together():
     assert [bool(len(o)) for o in together] == [bool(text) for text in texts]
 
 
+def test_known_words_are_looked_up_without_copying_their_table():
+    scorer = Scorer(Classifier(seed=3))
+    words = [f"w{i}" for i in range(20_000)]
+    first = scorer.odds([words], 32)[0]
+    tracemalloc.start()
+    again = scorer.odds([words[:64]], 32)[0]
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < scorer.rows.nbytes / 10
+    assert again[0] == pytest.approx(first[0], abs=1e-4)
+
+
 def test_toxic_texts_are_found_anywhere_in_a_text(spark):
     rng = random.Random(5)
     word = lambda: "".join(rng.choices(["an", "er", "th", "on", "re", "st"], k=rng.randint(1, 3)))
